@@ -18,10 +18,16 @@ from sheetlake.tables import DAY_COLUMNS, SHEET_KEY
 CLOUD_KEYWORDS = ["azure", "aws", "docker"]
 
 
-def keywords_in(col, keywords: list[str]):
-    """The keywords that occur, as substrings, in the lower-cased text."""
+def keyword_mask(col, keywords: list[str]):
+    """Bit ``i`` set when keyword ``i`` occurs, as a substring, in the lower-cased text."""
     lowered = F.lower(col)
-    return F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: lowered.contains(k))
+    return sum((F.when(lowered.contains(k), F.lit(1 << i)).otherwise(F.lit(0))
+                for i, k in enumerate(keywords)), F.lit(0))
+
+
+def _explode_bits(mask_col: str, keywords: list[str]):
+    bits = F.array(*[F.lit(1 << i) for i in range(len(keywords))])
+    return F.explode(F.filter(bits, lambda b: b.bitwiseAND(F.col(mask_col)) > 0))
 
 
 def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", month: str = "06",
@@ -29,34 +35,36 @@ def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", mon
                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Pair keyed roster rows with services sharing a keyword in skills and service name.
 
-    Each side is tagged with the keywords it contains and exploded; the sides meet
-    in an equi-join on the keyword, and a pair is kept only on its smallest shared
-    keyword, so a pair sharing two keywords appears once while repeated rows still
-    give repeated pairs. The join key has only a few values, so the catalog side is
-    broadcast when its size check passes; otherwise the roster side is salted and
-    the catalog replicated per salt, which spreads each keyword over many tasks.
+    Each side carries a bit mask of the keywords it contains and is exploded to
+    one row per keyword bit; the sides meet in an equi-join on the bit, and a
+    pair is kept only on the lowest bit the two masks share, so a pair sharing
+    two keywords appears once while repeated rows still give repeated pairs.
+    The join key has only a few values, so the catalog side is broadcast when
+    its size check passes; otherwise the roster side is salted and the catalog
+    replicated per salt, which spreads each keyword over many tasks.
     """
     keywords = keywords or CLOUD_KEYWORDS
     left = (keyed(month_rows(roster, year, month))
             .select(F.col("names").alias("team_member"), "domain",
-                    keywords_in(F.col("skill_set"), keywords).alias("_lk"))
-            .where(F.size("_lk") > 0)
-            .withColumn("_kw", F.explode("_lk")))
+                    keyword_mask(F.col("skill_set"), keywords).alias("_lm"))
+            .where(F.col("_lm") > 0)
+            .withColumn("_kw", _explode_bits("_lm", keywords)))
     right = (month_rows(services, year, month).where(F.col("service_name").isNotNull())
              .select(F.col("category").alias("service_category"), "service_name",
-                     keywords_in(F.col("service_name"), keywords).alias("_rk"))
-             .where(F.size("_rk") > 0)
-             .withColumn("_kw", F.explode("_rk")))
+                     keyword_mask(F.col("service_name"), keywords).alias("_rm"))
+             .where(F.col("_rm") > 0)
+             .withColumn("_kw", _explode_bits("_rm", keywords)))
     if fits(right, max_broadcast_rows):
         pairs = left.join(F.broadcast(right), "_kw")
     else:
         salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left = left.withColumn("_salt", F.pmod(F.xxhash64("team_member", "domain", "_lk"),
+        left = left.withColumn("_salt", F.pmod(F.xxhash64("team_member", "domain", "_lm"),
                                                F.lit(salts)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         pairs = left.join(right, ["_kw", "_salt"])
-    first_shared = F.array_min(F.array_intersect("_lk", "_rk"))
-    return pairs.where(F.col("_kw") == first_shared).select(
+    shared = F.col("_lm").bitwiseAND(F.col("_rm"))
+    lowest_shared = shared.bitwiseAND(-shared)
+    return pairs.where(F.col("_kw") == lowest_shared).select(
         "team_member", "domain", "service_category", "service_name")
 
 
