@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlake.functions.text import skill_tokens, trim_ws
-from sheetlake.operators.joins import fits, join_small
+from sheetlake.operators.joins import fits, join_small, materialize
 from sheetlake.operators.snapshots import keyed
 from sheetlake.session import ensure_checkpoint_dir
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
@@ -160,27 +160,35 @@ def domain_label(col):
 def train_domain_model(rows: DataFrame, smoothing: float = 1.0):
     """Multinomial naive Bayes over skill tokens: ``(labels, token_weights)``.
 
-    ``rows`` has ``skill_set`` and ``label``. ``labels`` holds per label its log
-    prior, the log weight of a token never seen with it, and its display name;
-    ``token_weights`` holds per (token, label) the gain over that unseen weight.
+    ``rows`` has ``skill_set``, ``label`` and ``display``. ``labels`` holds per
+    label its log prior, the log weight of a token never seen with it, and its
+    most common display name; ``token_weights`` holds per (token, label) the gain
+    over that unseen weight. All statistics come from one aggregation: each
+    document adds one marker row (token NULL, carrying its display name) besides
+    its distinct tokens. The result is small (labels x vocabulary) and stored once.
     """
     docs = rows.where(F.col("label").isNotNull()).select(
         "label", "display", F.array_distinct(skill_tokens(F.col("skill_set"))).alias("_t"))
-    tokens = docs.select("label", F.explode("_t").alias("token"))
-    counts = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("_n"))
+    exploded = docs.select("label", "display", F.explode(
+        F.concat(F.array(F.lit(None).cast("string")), F.coalesce("_t", F.array().cast(
+            "array<string>")))).alias("token"))
+    stats = materialize(exploded.groupBy(
+        "label", "token", F.when(F.col("token").isNull(), F.col("display")).alias("_display"))
+        .agg(F.count(F.lit(1)).alias("_n")))
+    counts = stats.where(F.col("token").isNotNull()).select("label", "token", "_n")
     vocab = counts.select("token").distinct().count()
-    per_label = docs.groupBy("label").agg(
-        F.count(F.lit(1)).alias("_docs"), F.sum(F.size("_t")).alias("_tokens"),
-        F.mode("display").alias("display"))
+    markers = stats.where(F.col("token").isNull())
+    per_label = markers.groupBy("label").agg(
+        F.sum("_n").alias("_docs"), F.max_by("_display", F.struct("_n", "_display")).alias("display"))
+    totals = counts.groupBy("label").agg(F.sum("_n").alias("_tokens"))
+    per_label = per_label.join(totals, "label", "left").fillna(0, ["_tokens"])
     total_docs = F.sum("_docs").over(Window.partitionBy())
     labels = per_label.select(
         "label", "display", F.log(F.col("_docs") / total_docs).alias("log_prior"),
-        F.log(F.lit(smoothing) / (F.col("_tokens") + F.lit(smoothing * vocab))).alias("log_unseen"),
-        (F.col("_tokens") + F.lit(smoothing * vocab)).alias("_den"))
-    weights = counts.join(labels.select("label", "_den"), "label").select(
-        "token", "label", F.log((F.col("_n") + F.lit(smoothing)) / F.lit(smoothing))
-        .alias("gain"))
-    return labels.drop("_den"), weights
+        F.log(F.lit(smoothing) / (F.col("_tokens") + F.lit(smoothing * vocab))).alias("log_unseen"))
+    weights = counts.select("token", "label",
+                            F.log((F.col("_n") + F.lit(smoothing)) / F.lit(smoothing)).alias("gain"))
+    return labels, weights
 
 
 def predict_domains(texts: DataFrame, labels: DataFrame, weights: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import snapshot_date
 from sheetlake.functions.text import skill_tokens, trim_ws
-from sheetlake.operators.joins import join_small
+from sheetlake.operators.joins import join_small, materialize
 from sheetlake.operators.snapshots import keyed
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
 
@@ -29,11 +29,17 @@ def sheet_days(roster: DataFrame) -> DataFrame:
                        F.row_number().over(order).alias("_k"))
 
 
-def member_states(roster: DataFrame) -> DataFrame:
+def stored_sheet_days(roster: DataFrame) -> DataFrame:
+    """:func:`sheet_days`, computed once and stored (one row per sheet and day)."""
+    return materialize(sheet_days(roster))
+
+
+def member_states(roster: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """One row per member and present day: the day's state and the sheet's day number."""
+    days = days if days is not None else stored_sheet_days(roster)
     states = keyed(roster).groupBy(*MEMBER_KEY, *DAY_COLUMNS).agg(
         F.min(F.struct(*STATE_FIELDS)).alias("state"))
-    return states.join(sheet_days(roster), SHEET_KEY + DAY_COLUMNS)
+    return join_small(states, days, SHEET_KEY + DAY_COLUMNS, stored=True)
 
 
 def membership_spells(roster: DataFrame) -> DataFrame:
@@ -53,8 +59,8 @@ def member_history_scd2(roster: DataFrame) -> DataFrame:
     current). Absence on a delivered day closes a version; days the sheet did not
     deliver neither close nor extend it.
     """
-    days = sheet_days(roster)
-    states = member_states(roster)
+    days = stored_sheet_days(roster)
+    states = member_states(roster, days)
     order = Window.partitionBy(*MEMBER_KEY).orderBy("_k")
     prev_k, prev_state = F.lag("_k").over(order), F.lag("state").over(order)
     starts = (prev_k.isNull() | (prev_k != F.col("_k") - 1)
@@ -67,7 +73,7 @@ def member_history_scd2(roster: DataFrame) -> DataFrame:
         F.max("_k").alias("_last"))
     after = days.select(*SHEET_KEY, (F.col("_k") - 1).alias("_last"),
                         F.col("date").alias("valid_to"))
-    closed = versions.join(after, SHEET_KEY + ["_last"], "left")
+    closed = join_small(versions, after, SHEET_KEY + ["_last"], "left", stored=True)
     return closed.select(*MEMBER_KEY, *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS],
                          "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 

@@ -1,8 +1,11 @@
 """Join strategies with a checked broadcast.
 
 A side is broadcast only after counting it against a row bound, so what goes to
-every executor is proven small at run time. Past the bound the join stays a
-shuffle join, and adaptive execution splits skewed partitions.
+every executor is proven small at run time. The side is materialized once with a
+reliable checkpoint before it is counted, so the count and the join read the
+same stored rows instead of computing an aggregate over the big input twice.
+Past the bound the join stays a shuffle join, and adaptive execution splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetlake.session import ensure_checkpoint_dir
+
 # Largest side, in rows, that is shipped to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -19,9 +24,20 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only if it fits."""
+               max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it only if it fits.
+
+    ``stored`` says ``small`` is already materialized (see :func:`materialize`).
+    """
+    if not stored:
+        small = materialize(small)
     joined = big.join(F.broadcast(small) if fits(small, max_rows) else small, on, how)
     if how in ("left_semi", "semi", "left_anti", "anti"):
         return joined.select(*big.columns)

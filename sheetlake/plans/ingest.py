@@ -14,7 +14,7 @@ from sheetlake.sources import snapshots as store
 from sheetlake.functions.text import csv_record
 from sheetlake.sources.files import write_text_targets
 from sheetlake.session import run_dir
-from sheetlake.tables import ROSTER_COLUMNS, read_table
+from sheetlake.tables import ROSTER_COLUMNS, SCHEMAS, read_table
 
 # The run date a day's ingest stores its partition under.
 RUN_DATE = "2026-06-22"
@@ -134,7 +134,10 @@ def daily_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = run_dir(spark, "daily_snapshot_ingest")
     sheet_rows = read_table(spark, root, "sheet_rows")
-    candidates = ingest.sheet_roster_rows(sheet_rows, RUN_DATE)
+    # Stage the day's candidate rows once; the partition, rejects and manifest all read them.
+    ingest.sheet_roster_rows(sheet_rows, RUN_DATE).write.mode("overwrite").parquet(
+        f"{lake}/_candidates")
+    candidates = spark.read.schema(SCHEMAS["team_roster"]).parquet(f"{lake}/_candidates")
     table = store.safe_table_name("roster_" + lake.rsplit("/", 1)[-1])
     stored = store.write_snapshot(ingest.snapshot_rows(candidates), table, f"{lake}/team_roster",
                                   days=[RUN_DATE])
