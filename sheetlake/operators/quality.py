@@ -87,7 +87,9 @@ def build_manifest(roster: DataFrame, processed_at=None) -> DataFrame:
 def write_manifest(manifest: DataFrame, lake_dir: str, columns: list[str]) -> str:
     """Append manifest rows as JSON, each carrying the column list of its partition."""
     dest = f"{lake_dir.rstrip('/')}/manifest"
+    # One row per sheet and day, so one file per day keeps the manifest compact.
     (manifest.withColumn("columns", F.array(*[F.lit(c) for c in columns]))
+     .repartition(*DAY_COLUMNS)
      .write.mode("append").partitionBy(*DAY_COLUMNS).json(dest))
     return dest
 

@@ -175,7 +175,8 @@ def scan_audit_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One inferred type per column of each convertible CSV."""
-    return csvfiles.infer_types(csvfiles.read_csv_files(read_table(spark, root, "csv_files")))
+    files = read_table(spark, root, "csv_files")
+    return csvfiles.infer_types(csvfiles.read_csv_files(files), csvfiles.csv_columns(files))
 
 
 MIRROR_PATHS_SQL = r"""

@@ -102,12 +102,31 @@ def _python_type(values: list[str | None]) -> str:
     return "string"
 
 
-def test_infer_types_matches_brute_force(spark, sf01):
-    cells: dict[tuple, list] = {}
-    for path, _, name, value in _brute_long(sf01):
-        cells.setdefault((path, name), []).append(value)
-    want = {(p, n, _python_type(v)) for (p, n), v in cells.items()}
-    got = {(r.path, r.column_name, r.data_type) for r in ingest.infer_types(spark, sf01).collect()}
+def _brute_columns(root: str):
+    import duckdb
+    files = duckdb.sql(f"SELECT path, content FROM '{root}/csv_files.parquet'").fetchall()
+    out = set()
+    for path, content in files:
+        if not path.lower().endswith(".csv"):
+            continue
+        reason, header, _ = parse_file(content)
+        if not reason:
+            out |= {(path, n) for n in _unique([_python_name(h, i + 1)
+                                                for i, h in enumerate(header)])}
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_infer_types_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    cells: dict[tuple, list] = {key: [] for key in _brute_columns(root)}
+    for path, _, name, value in _brute_long(root):
+        cells[(path, name)].append(value)
+    want = {(p, n, _python_type(v), sum(1 for x in v if x is not None
+                                         and x not in csvfiles.MISSING_TOKENS))
+            for (p, n), v in cells.items()}
+    got = {(r.path, r.column_name, r.data_type, r.non_missing)
+           for r in ingest.infer_types(spark, root).collect()}
     assert got == want
 
 
