@@ -78,6 +78,54 @@ def member_history_scd2(roster: DataFrame) -> DataFrame:
                          "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+VERSION_COLUMNS = [*MEMBER_KEY, *STATE_FIELDS, "valid_from", "valid_to", "is_current"]
+
+
+def merge_history(history: DataFrame | None, sheets: DataFrame | None,
+                  batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append or close type-2 versions for a batch of later snapshot days.
+
+    ``history`` holds the versions so far plus ``last_seen`` (the last present day
+    of open versions); ``sheets`` holds each sheet's last delivered date. Each
+    open version re-enters as a row on its sheet's last delivered day (number 0)
+    ahead of the batch's delivered days (numbers 1..n), and the same run logic
+    as :func:`member_history_scd2` splits them into versions: a version stays
+    open when it reaches the sheet's last batch day, and closes on the first
+    delivered day after it. Closed versions are never touched again. Returns the
+    new ``(history, sheets)``.
+    """
+    days = materialize(sheet_days(batch))
+    states = member_states(batch, days).select(
+        *MEMBER_KEY, "state", "_k", "date", F.col("date").alias("_from"))
+    if history is not None:
+        open_rows = history.where(F.col("is_current")).select(
+            *MEMBER_KEY, F.struct(*STATE_FIELDS).alias("state"), F.lit(0).alias("_k"),
+            F.col("last_seen").alias("date"), F.col("valid_from").alias("_from"))
+        states = states.unionByName(open_rows)
+    order = Window.partitionBy(*MEMBER_KEY).orderBy("_k")
+    prev_k, prev_state = F.lag("_k").over(order), F.lag("state").over(order)
+    starts = (prev_k.isNull() | (prev_k != F.col("_k") - 1)
+              | ~F.col("state").eqNullSafe(prev_state))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = states.withColumn("_run", F.sum(starts.cast("int")).over(running))
+    versions = marked.groupBy(*MEMBER_KEY, "_run").agg(
+        F.min("state").alias("state"), F.min("_from").alias("valid_from"),
+        F.max("_k").alias("_last"), F.max("date").alias("last_seen"))
+    after = days.select(*SHEET_KEY, (F.col("_k") - 1).alias("_last"),
+                        F.col("date").alias("valid_to"))
+    closed = join_small(versions, after, SHEET_KEY + ["_last"], "left", stored=True)
+    fresh = closed.select(*MEMBER_KEY, *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS],
+                          "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                          F.when(F.col("valid_to").isNull(), F.col("last_seen")).alias("last_seen"))
+    batch_sheets = days.groupBy(*SHEET_KEY).agg(F.max("date").alias("last_delivered"))
+    if history is None:
+        return fresh, batch_sheets
+    kept = history.where(~F.col("is_current"))
+    sheet_union = sheets.unionByName(batch_sheets).groupBy(*SHEET_KEY).agg(
+        F.max("last_delivered").alias("last_delivered"))
+    return kept.unionByName(fresh), sheet_union
+
+
 def current_state(roster: DataFrame) -> DataFrame:
     """One row per member ever seen: the state of its last present day, first and last
     seen, and ``active`` when last seen on its sheet's last delivered day."""

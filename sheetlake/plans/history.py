@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetlake.operators import history
 from sheetlake.session import run_dir
-from sheetlake.sources.statestore import merge_snapshot_days
+from sheetlake.sources.statestore import merge_history_days, merge_snapshot_days
 from sheetlake.tables import read_table
 
 _DATE = "make_date(CAST({p}year AS INTEGER), CAST({p}month AS INTEGER), CAST({p}day AS INTEGER))"
@@ -58,8 +58,13 @@ FROM v LEFT JOIN kd ON kd.source = v.source AND kd.sheet = v.sheet AND kd.k = v.
 
 
 def member_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """A type-2 history of each member's attributes with validity dates."""
-    return history.member_history_scd2(read_table(spark, root, "team_roster"))
+    """A type-2 history of each member's attributes with validity dates.
+
+    Versions are appended and closed day by day in date order into a stored,
+    resumable history table; merged days are never merged again.
+    """
+    return merge_history_days(read_table(spark, root, "team_roster"),
+                              run_dir(spark, "member_history_scd2"))
 
 
 MEMBER_CURRENT_STATE_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sheetlake.functions.dates import on_day
-from sheetlake.operators.history import merge_state, with_active
+from sheetlake.operators.history import VERSION_COLUMNS, merge_history, merge_state, with_active
 
 PROGRESS_SCHEMA = "last_day string, version string"
 
@@ -30,36 +30,56 @@ def _latest(spark, state_dir: str):
     return None if row is None or row["v"] is None else row["v"]
 
 
-def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 16) -> DataFrame:
-    """Merge every snapshot day after the stored watermark into the member state.
+def _pending_days(roster: DataFrame, watermark: str) -> list[str]:
+    day_text = F.concat_ws("-", "year", "month", "day")
+    # One row per calendar day: the pending-day list is bounded by the calendar.
+    return [r["d"] for r in roster.select(day_text.alias("d")).distinct()
+            .where(F.col("d") > watermark).orderBy("d").collect()]
 
-    Days are merged in date order, ``days_per_merge`` at a time; each merge is
-    committed (version written, then logged) before the next starts. Returns the
-    current state with ``active`` flags.
-    """
+
+def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, tables):
+    """Run ``merge`` over pending days in chunks, committing each chunk before the next."""
     spark = roster.sparkSession
     latest = _latest(spark, state_dir)
-    state = sheets = None
+    current = None
     watermark = ""
     if latest is not None:
         watermark = latest["last_day"]
-        state = spark.read.parquet(f"{latest['version']}/members")
-        sheets = spark.read.parquet(f"{latest['version']}/sheets")
-    day_text = F.concat_ws("-", "year", "month", "day")
-    # One row per calendar day: the pending-day list is bounded by the calendar.
-    pending = [r["d"] for r in roster.select(day_text.alias("d")).distinct()
-               .where(F.col("d") > watermark).orderBy("d").collect()]
+        current = tuple(spark.read.parquet(f"{latest['version']}/{t}") for t in tables)
+    pending = _pending_days(roster, watermark)
     for start in range(0, len(pending), days_per_merge):
         chunk = pending[start:start + days_per_merge]
         batch = roster.where(reduce(lambda a, b: a | b, [on_day(d) for d in chunk]))
-        state, sheets = merge_state(state, sheets, batch)
+        current = merge(*(current or (None,) * len(tables)), batch)
         version = f"{state_dir}/v-{chunk[-1]}"
-        state.write.mode("overwrite").parquet(f"{version}/members")
-        sheets.write.mode("overwrite").parquet(f"{version}/sheets")
+        for name, df in zip(tables, current):
+            df.write.mode("overwrite").parquet(f"{version}/{name}")
         spark.createDataFrame([(chunk[-1], version)], PROGRESS_SCHEMA).write.mode(
             "append").parquet(f"{state_dir}/_progress")
-        state = spark.read.parquet(f"{version}/members")
-        sheets = spark.read.parquet(f"{version}/sheets")
-    if state is None:
+        current = tuple(spark.read.parquet(f"{version}/{t}") for t in tables)
+    if current is None:
         raise ValueError("no snapshot days to merge")
+    return current
+
+
+def merge_history_days(roster: DataFrame, history_dir: str, days_per_merge: int = 16) -> DataFrame:
+    """Build the type-2 member history day by day into a stored, resumable table.
+
+    Versions are appended or closed as days are merged in date order; merged
+    days are skipped on a rerun, so rerunning leaves the history unchanged.
+    """
+    history, _ = _merge_days(roster, history_dir, days_per_merge, merge_history,
+                             ("versions", "sheets"))
+    return history.select(*VERSION_COLUMNS)
+
+
+def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 16) -> DataFrame:
+    """Merge every snapshot day after the stored watermark into the member state.
+
+    Days are merged in date order, ``days_per_merge`` at a time; each merge is
+    committed (version written, then logged) before the next starts. Returns the
+    current state with ``active`` flags.
+    """
+    state, sheets = _merge_days(roster, state_dir, days_per_merge, merge_state,
+                                ("members", "sheets"))
     return with_active(state, sheets)

@@ -9,10 +9,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sheetlake.operators import ingest as ingest_ops
+from sheetlake.operators import history as history_ops
 from sheetlake.operators import matching, quality, snapshots
 from sheetlake.plans import history, ingest
 from sheetlake.sources import snapshots as store
-from sheetlake.sources.statestore import merge_snapshot_days
+from sheetlake.sources.statestore import merge_history_days, merge_snapshot_days
 from sheetlake.tables import ROSTER_COLUMNS, read_table
 from tests.oracle import assert_same_rows
 
@@ -88,6 +89,17 @@ def test_member_state_resumes_and_skips_merged_days(spark, sf01):
     assert _rows(rerun) == _rows(resumed)
 
 
+def test_history_merged_in_chunks_equals_one_pass(spark, odd):
+    roster = read_table(spark, odd, "team_roster")
+    history_dir = _lake(spark, "history")
+    merge_history_days(roster.where(F.col("month") == "05"), history_dir, days_per_merge=2).count()
+    merged = merge_history_days(roster, history_dir, days_per_merge=3)
+    assert_same_rows(merged, odd, history.MEMBER_HISTORY_SCD2_SQL)
+    one_pass = history_ops.member_history_scd2(roster)
+    assert _rows(merged) == _rows(one_pass)
+    assert _rows(merge_history_days(roster, history_dir, days_per_merge=3)) == _rows(merged)
+
+
 def test_keyword_join_salted_path_matches_broadcast(spark, sf01):
     roster = read_table(spark, sf01, "team_roster")
     services = read_table(spark, sf01, "service_catalog")
