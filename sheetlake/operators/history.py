@@ -81,18 +81,16 @@ def member_history_scd2(roster: DataFrame) -> DataFrame:
 VERSION_COLUMNS = [*MEMBER_KEY, *STATE_FIELDS, "valid_from", "valid_to", "is_current"]
 
 
-def merge_history(history: DataFrame | None, sheets: DataFrame | None,
-                  batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_history(history: DataFrame | None, batch: DataFrame) -> tuple[DataFrame]:
     """Append or close type-2 versions for a batch of later snapshot days.
 
     ``history`` holds the versions so far plus ``last_seen`` (the last present day
-    of open versions); ``sheets`` holds each sheet's last delivered date. Each
-    open version re-enters as a row on its sheet's last delivered day (number 0)
+    of open versions, which is its sheet's last delivered day). Each open version re-enters as a row on its sheet's last delivered day (number 0)
     ahead of the batch's delivered days (numbers 1..n), and the same run logic
     as :func:`member_history_scd2` splits them into versions: a version stays
     open when it reaches the sheet's last batch day, and closes on the first
     delivered day after it. Closed versions are never touched again. Returns the
-    new ``(history, sheets)``.
+    new history as a one-element tuple.
     """
     days = materialize(sheet_days(batch))
     states = member_states(batch, days).select(
@@ -117,13 +115,9 @@ def merge_history(history: DataFrame | None, sheets: DataFrame | None,
     fresh = closed.select(*MEMBER_KEY, *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS],
                           "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
                           F.when(F.col("valid_to").isNull(), F.col("last_seen")).alias("last_seen"))
-    batch_sheets = days.groupBy(*SHEET_KEY).agg(F.max("date").alias("last_delivered"))
     if history is None:
-        return fresh, batch_sheets
-    kept = history.where(~F.col("is_current"))
-    sheet_union = sheets.unionByName(batch_sheets).groupBy(*SHEET_KEY).agg(
-        F.max("last_delivered").alias("last_delivered"))
-    return kept.unionByName(fresh), sheet_union
+        return (fresh,)
+    return (history.where(~F.col("is_current")).unionByName(fresh),)
 
 
 def current_state(roster: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetlake.operators import csvfiles, ingest, quality, sheets, trends, workbooks
 from sheetlake.sources import snapshots as store
 from sheetlake.functions.text import csv_record
-from sheetlake.sources.files import write_text_targets
+from sheetlake.sources.files import file_status, write_text_targets
 from sheetlake.session import run_dir
 from sheetlake.tables import ROSTER_COLUMNS, SCHEMAS, read_table
 
@@ -207,9 +207,10 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
     """
     files = read_table(spark, root, "csv_files")
     lake = run_dir(spark, "csv_to_parquet")
-    written = csvfiles.write_parquet_files(files, lake)
+    parsed = csvfiles.stage_parsed(files, f"{lake}/_parsed")
+    written = csvfiles.write_parquet_files(files, lake, parsed)
     written.write.mode("overwrite").parquet(f"{lake}/_written")
-    report = csvfiles.ingest_report(files)
+    report = file_status(parsed)
     report.where(F.col("status") == "FAILED").write.mode("overwrite").json(f"{lake}/_failed")
     dests = csvfiles.mirror_paths(files)
     return report.join(dests, "path").select(

@@ -62,18 +62,17 @@ def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, t
     return current
 
 
-def merge_history_days(roster: DataFrame, history_dir: str, days_per_merge: int = 16) -> DataFrame:
+def merge_history_days(roster: DataFrame, history_dir: str, days_per_merge: int = 31) -> DataFrame:
     """Build the type-2 member history day by day into a stored, resumable table.
 
     Versions are appended or closed as days are merged in date order; merged
     days are skipped on a rerun, so rerunning leaves the history unchanged.
     """
-    history, _ = _merge_days(roster, history_dir, days_per_merge, merge_history,
-                             ("versions", "sheets"))
+    (history,) = _merge_days(roster, history_dir, days_per_merge, merge_history, ("versions",))
     return history.select(*VERSION_COLUMNS)
 
 
-def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 16) -> DataFrame:
+def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 31) -> DataFrame:
     """Merge every snapshot day after the stored watermark into the member state.
 
     Days are merged in date order, ``days_per_merge`` at a time; each merge is
