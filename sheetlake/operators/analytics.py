@@ -198,7 +198,7 @@ def predict_domains(texts: DataFrame, labels: DataFrame, weights: DataFrame) ->
     per domain, checked small) rides along as an array so every label is scored
     without pairing texts with labels in a join.
     """
-    if not fits(labels, 100_000):
+    if not fits(labels, 10_000):
         raise ValueError("too many domain labels to score")
     label_rows = labels.collect()
     table = F.array(*[F.struct(F.lit(r["label"]).alias("label"),

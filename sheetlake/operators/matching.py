@@ -178,14 +178,16 @@ def names_found_in_texts(texts: DataFrame, names: DataFrame, like: bool = True,
     names = names.select(F.col("name")).where(F.col("name").isNotNull()).distinct()
     total = names.count()
     chunks = max(1, -(-total // chunk_rows))
+    context = texts.sparkSession.sparkContext
     found = None
     for chunk in range(chunks):
         part = names.where(F.pmod(F.xxhash64("name"), F.lit(chunks)) == chunk) if chunks > 1 else names
-        # Bounded by chunk_rows, which is what makes shipping it to every task safe.
-        chunk_names = [r["name"] for r in part.collect()]
+        # Bounded by chunk_rows, which is what makes shipping it to every executor safe;
+        # a broadcast variable sends it once per executor rather than once per task.
+        shared = context.broadcast([r["name"] for r in part.collect()])
 
-        def scan(batches: Iterator[pd.DataFrame], chunk_names=chunk_names) -> Iterator[pd.DataFrame]:
-            match = _matcher(chunk_names, like)
+        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            match = _matcher(shared.value, like)
             seen: set[str] = set()
             for pdf in batches:
                 for text in pdf["text"]:
