@@ -1,4 +1,4 @@
-"""Streaming jobs: once the input is consumed, results equal the batch reference."""
+"""Streaming jobs: once the input is consumed, results equal the batch SQL results."""
 
 from __future__ import annotations
 
