@@ -125,6 +125,24 @@ def write_sheet_csv(spark: SparkSession, root: str) -> DataFrame:
     return records
 
 
+_ROSTER_FIELDS = ["s_no", "names", "skill_set", "domain", "doj"]
+_TRIM = "' ' || chr(9) || chr(13) || chr(10)"
+
+DAILY_SNAPSHOT_INGEST_SQL = _HEADER_NAMES + f""",
+p AS (SELECT k.path, k.sheet, k.row_index, names.column_name AS c,
+             CASE WHEN names.position <= len(k.cells) THEN k.cells[names.position] END AS v
+      FROM k JOIN names ON k.path = names.path AND k.sheet = names.sheet AND k.row_index > names.hi),
+w AS (SELECT path, sheet, row_index,
+             {", ".join(f"max(v) FILTER (WHERE c = '{f}') AS {f}" for f in _ROSTER_FIELDS)}
+      FROM p GROUP BY path, sheet, row_index)
+SELECT DISTINCT s_no, names, skill_set, domain, doj, regexp_replace(path, '^raw/', '') AS source,
+       sheet, '2026' AS year, '06' AS month, '22' AS day
+FROM w
+WHERE s_no IS NOT NULL AND regexp_full_match(trim(s_no, {_TRIM}), '[0-9]+')
+  AND names IS NOT NULL AND trim(names, {_TRIM}) <> ''
+"""
+
+
 def daily_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The run date's validated, deduplicated roster partition from decoded sheets.
 

@@ -62,6 +62,7 @@ STREAM_DAILY_QUALITY_SQL = quality.DAILY_QUALITY_SQL
 STREAM_ROW_COUNT_ANOMALIES_SQL = roster.ROW_COUNT_ANOMALIES_SQL
 STREAM_OBJECT_DISCOVERY_SQL = lake.DISCOVER_TABLES_SQL
 STREAM_INCREMENTAL_INGEST_SQL = ingest.INCREMENTAL_INGEST_SQL
+STREAM_SNAPSHOT_INGEST_SQL = ingest.DAILY_SNAPSHOT_INGEST_SQL
 
 STREAM_LATE_RUNS_SQL = """
 WITH t AS (SELECT *, try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d') AS ps

@@ -17,6 +17,7 @@ CASES = [
     (i.write_sheet_csv, i.WRITE_SHEET_CSV_SQL),
     (i.mirror_paths, i.MIRROR_PATHS_SQL),
     (i.incremental_ingest, i.INCREMENTAL_INGEST_SQL),
+    (i.daily_snapshot_ingest, i.DAILY_SNAPSHOT_INGEST_SQL),
 ]
 
 
@@ -25,3 +26,41 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     root = data_dir(scale)
     assert_same_rows(query(spark, root), root, sql)
+
+
+def _brute_workbook_csv(root: str):
+    import duckdb
+    from sheetlake.sources.xlsx import decode_workbook
+    files = duckdb.sql(f"SELECT path, content FROM '{root}/workbook_files.parquet'").fetchall()
+    out = {}
+    for path, content in files:
+        if not path.lower().endswith(".xlsx"):
+            continue
+        try:
+            sheets = list(decode_workbook(bytes(content)))
+        except Exception:
+            continue
+        rel = path[len("raw/"):] if path.startswith("raw/") else path
+        folder, _, name = rel.rpartition("/")
+        stem = name.rsplit(".", 1)[0] if "." in name else name
+        per_target = {}
+        for _, sheet, rows in sheets:
+            if len(rows) < 2:
+                continue
+            if sum(c is not None for c in rows[0]) <= 1:
+                rows = rows[1:]
+            if len(rows) < 2:
+                continue
+            tail = f"{stem.replace(' ', '_')}/{sheet.replace(' ', '_')}.csv"
+            per_target[f"{folder}/{tail}" if folder else tail] = rows
+        for target, rows in per_target.items():
+            for index, cells in enumerate(rows):
+                out[(target, index)] = tuple(cells)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_workbook_to_csv_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    got = {(r.target, r.row_index): tuple(r.cells) for r in i.workbook_to_csv(spark, root).collect()}
+    assert got == _brute_workbook_csv(root)
