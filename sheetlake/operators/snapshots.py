@@ -59,15 +59,23 @@ def removed_rows(roster: DataFrame, before: str, after: str) -> DataFrame:
                     "source", "sheet", "year", "month", F.col("day").alias("last_seen_day")))
 
 
-def snapshot_diff(roster: DataFrame, before: str, after: str) -> DataFrame:
-    """Onboarded and offboarded rows between two days in one list with a status."""
+def snapshot_diff(roster: DataFrame, before: str, after: str,
+                  include_unchanged: bool = False) -> DataFrame:
+    """Onboarded and offboarded rows between two days in one list with a status.
+
+    ``include_unchanged`` also lists the later day's rows of members present on
+    both days, with status NO CHANGE.
+    """
     rows = _two_days(roster, before, after)
     onboarded = F.col("_is_after") & ~F.col("_member_before")
     offboarded = F.col("_is_before") & ~F.col("_member_after")
-    return (rows.where(onboarded | offboarded)
+    unchanged = F.col("_is_after") & F.col("_member_before")
+    keep = onboarded | offboarded | unchanged if include_unchanged else onboarded | offboarded
+    status = (F.when(onboarded, F.lit("ONBOARDED")).when(offboarded, F.lit("OFFBOARDED"))
+              .otherwise(F.lit("NO CHANGE")))
+    return (rows.where(keep)
             .select("s_no", F.col("names").alias("member_name"), "domain", "source", "sheet",
-                    F.when(onboarded, F.lit("ONBOARDED")).otherwise(F.lit("OFFBOARDED"))
-                    .alias("status")))
+                    status.alias("status")))
 
 
 def member_status_between_days(roster: DataFrame, before: str, after: str) -> DataFrame:
@@ -118,6 +126,24 @@ def attribute_drift(roster: DataFrame, column: str = "domain", cross_month: bool
                     "year", "month", F.col("day").alias("detected_on_day")))
 
 
+def roster_listing(roster: DataFrame, year: str, month: str, latest_only: bool = False,
+                   ordered: bool = False) -> DataFrame:
+    """Keyed rows of a month with report column names.
+
+    By default every snapshot day of the month is listed; ``latest_only`` keeps
+    each sheet's latest day of the month. ``ordered`` sorts by the serial number
+    read as a number (a global sort, so only for reports that need it).
+    """
+    rows = month_rows(roster, year, month)
+    if latest_only:
+        latest = latest_day_per_sheet(rows)
+        rows = rows.join(latest, ["source", "sheet", "year", "month", "day"], "left_semi")
+    listing = keyed(rows).select(
+        F.col("s_no").alias("serial_no"), F.col("names").alias("team_member"), "skill_set",
+        "domain", F.col("doj").alias("date_of_joining"), "source", "sheet", "year", "month", "day")
+    return order_serial(listing, "serial_no") if ordered else listing
+
+
 def snapshot_on(roster: DataFrame, day: str) -> DataFrame:
     """The keyed roster as it stood on one day."""
     return keyed(day_rows(roster, day)).select("s_no", "names", "skill_set", "domain", "doj",
@@ -147,6 +173,6 @@ def order_serial(df: DataFrame, column: str = "s_no") -> DataFrame:
 
 __all__ = [
     "added_rows", "attribute_drift", "day_parts", "day_rows", "keyed", "latest_day_per_sheet",
-    "member_status_between_days", "month_rows", "order_serial", "removed_rows",
+    "member_status_between_days", "month_rows", "order_serial", "removed_rows", "roster_listing",
     "scan_snapshots", "snapshot_diff", "snapshot_on",
 ]

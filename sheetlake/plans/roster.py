@@ -31,10 +31,7 @@ FROM team_roster WHERE year = '2026' AND month = '06' AND s_no IS NOT NULL
 
 def roster_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every keyed roster row of the month, one per snapshot day."""
-    rows = snapshots.keyed(snapshots.month_rows(_roster(spark, root), YEAR, MONTH))
-    return rows.select(F.col("s_no").alias("serial_no"), F.col("names").alias("team_member"),
-                       "skill_set", "domain", F.col("doj").alias("date_of_joining"),
-                       "source", "sheet", "year", "month", "day")
+    return snapshots.roster_listing(_roster(spark, root), YEAR, MONTH)
 
 
 SERVICE_LISTING_SQL = """

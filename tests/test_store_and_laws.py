@@ -120,3 +120,24 @@ def test_validate_rows_reasons_order_and_identical_invalid_rows(spark):
     manifest = quality.build_manifest(df).collect()[0]
     assert (manifest.total_rows, manifest.valid_rows, manifest.rejected_rows,
             manifest.duplicates_removed) == (5, 2, 3, 0)
+
+
+def test_listing_and_diff_options(spark, sf01):
+    roster = read_table(spark, sf01, "team_roster")
+    latest = snapshots.roster_listing(roster, "2026", "06", latest_only=True)
+    days = {(r.source, r.sheet): r.day for r in latest.select("source", "sheet", "day")
+            .distinct().collect()}
+    june = roster.where((F.col("year") == "2026") & (F.col("month") == "06"))
+    expected = {(r.source, r.sheet): r.day for r in june.groupBy("source", "sheet")
+                .agg(F.max("day").alias("day")).collect()}
+    assert all(days[k] == expected[k] for k in days)
+    ordered = snapshots.roster_listing(roster, "2026", "06", ordered=True).collect()
+    numbers = [float(r.serial_no) for r in ordered
+               if r.serial_no is not None and r.serial_no.strip().replace(".", "", 1).isdigit()]
+    assert numbers == sorted(numbers)
+    full = snapshots.snapshot_diff(roster, "2026-06-22", "2026-06-24", include_unchanged=True)
+    counts = {r.status: r["count"] for r in full.groupBy("status").count().collect()}
+    plain = snapshots.snapshot_diff(roster, "2026-06-22", "2026-06-24").count()
+    assert counts["ONBOARDED"] + counts["OFFBOARDED"] == plain
+    after_keyed = snapshots.keyed(snapshots.day_rows(roster, "2026-06-24")).count()
+    assert counts["ONBOARDED"] + counts["NO CHANGE"] == after_keyed
