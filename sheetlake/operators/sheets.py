@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlake.functions.text import csv_record, normalize_header
-from sheetlake.operators.joins import join_small
+from sheetlake.operators.joins import join_small, materialize
 
 SHEET = ["path", "sheet"]
 ROW_COLUMNS = ["path", "sheet", "row_index", "cells"]
@@ -22,11 +22,13 @@ def _non_null_cells(cells="cells"):
     return F.size(F.array_compact(F.col(cells)))
 
 
-def trim_sheets(rows: DataFrame, drop_title: bool = True, min_rows: int = 2) -> DataFrame:
+def trim_sheets(rows: DataFrame, drop_title: bool = True, min_rows: int = 2,
+                keep_flags: bool = False) -> DataFrame:
     """Drop each sheet's title row, then sheets left with fewer than ``min_rows`` rows.
 
     The title row is a sheet's first row when it has at most one non-NULL cell; only
     that one row is ever dropped. Both steps share one per-sheet aggregate.
+    ``keep_flags`` also returns ``_first_index`` and ``_titled`` per row.
     """
     summary = rows.groupBy(*SHEET).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -38,6 +40,8 @@ def trim_sheets(rows: DataFrame, drop_title: bool = True, min_rows: int = 2) ->
     summary = summary.where(F.col("_n") - F.col("_titled").cast("int") >= min_rows)
     joined = join_small(rows, summary, SHEET)
     kept = joined.where(~(F.col("_titled") & (F.col("row_index") == F.col("_first_index"))))
+    if keep_flags:
+        return kept.select(*ROW_COLUMNS, "_first_index", "_titled")
     return kept.select(*ROW_COLUMNS)
 
 
@@ -88,10 +92,12 @@ def normalize_columns(trimmed: DataFrame) -> DataFrame:
 
 def sheet_layout(trimmed: DataFrame) -> DataFrame:
     """Per sheet: header row index and column names in position order."""
-    names = header_names(headers(trimmed), SHEET)
+    # One row per sheet, stored once and read by both branches below.
+    head = materialize(headers(trimmed))
+    names = header_names(head, SHEET)
     layout = names.groupBy(*SHEET).agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_cols"))
-    first = headers(trimmed).select(*SHEET, "header_index")
+    first = head.select(*SHEET, "header_index")
     return (layout.join(first, SHEET)
             .select(*SHEET, "header_index", F.col("_cols.column_name").alias("columns")))
 
