@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetlake.operators import matching, snapshots, trends
 from sheetlake.tables import read_table
