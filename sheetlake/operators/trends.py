@@ -150,6 +150,35 @@ def source_delivery_gaps(roster: DataFrame) -> DataFrame:
             .select(*SHEET_KEY, *DAY_COLUMNS))
 
 
+def sheet_freshness(roster: DataFrame, late_after: int = 0, stale_after: int = 2) -> DataFrame:
+    """How current each sheet's delivery is against the lake's snapshot calendar.
+
+    Per sheet: its last delivered day, the lake's snapshot days since then
+    (``snapshots_missed``), calendar days between its last delivery and the lake's
+    latest snapshot, and a status: CURRENT when nothing was missed, LATE up to
+    ``stale_after`` missed snapshots, STALE beyond.
+    """
+    # One row per calendar day, numbered once; each row also carries the lake's
+    # latest day. Bounded by the calendar, so it is broadcast.
+    everything = Window.partitionBy()
+    calendar = (roster.select(*DAY_COLUMNS).distinct()
+                .withColumn("_i", F.row_number().over(Window.orderBy(*DAY_COLUMNS)))
+                .withColumn("_n", F.max("_i").over(everything))
+                .withColumn("_lake", F.max(snapshot_date()).over(everything)))
+    calendar = F.broadcast(calendar)
+    per_sheet = delivered_days(roster).join(calendar.select(*DAY_COLUMNS, "_i"), DAY_COLUMNS)
+    per_sheet = per_sheet.groupBy(*SHEET_KEY).agg(F.max("_i").alias("_i"),
+                                                  F.count(F.lit(1)).alias("deliveries"))
+    joined = per_sheet.join(calendar, "_i")
+    missed = F.col("_n") - F.col("_i")
+    status = (F.when(missed <= late_after, F.lit("CURRENT"))
+              .when(missed <= stale_after, F.lit("LATE")).otherwise(F.lit("STALE")))
+    return joined.select(*SHEET_KEY, snapshot_date().alias("last_delivered"), "deliveries",
+                         missed.cast("int").alias("snapshots_missed"),
+                         F.datediff("_lake", snapshot_date()).alias("days_since"),
+                         status.alias("status"))
+
+
 def monthly_churn(roster: DataFrame) -> DataFrame:
     """Members joined and departed between each month's first and last snapshot."""
     rows = keyed(roster)

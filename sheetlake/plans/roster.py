@@ -420,3 +420,27 @@ def team_skill_matrix(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_skills(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most frequent skill tokens over all keyed rows."""
     return matching.approx_top_skills(_roster(spark, root))
+
+
+SHEET_FRESHNESS_SQL = """
+WITH cal AS (SELECT DISTINCT year, month, day FROM team_roster),
+ix AS (SELECT *, row_number() OVER (ORDER BY year, month, day) AS i,
+              make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS d
+       FROM cal),
+n AS (SELECT max(i) AS n, max(d) AS lake FROM ix),
+del AS (SELECT DISTINCT source, sheet, year, month, day FROM team_roster),
+s AS (SELECT del.source, del.sheet, max(ix.i) AS i, count(*) AS deliveries
+      FROM del JOIN ix ON del.year = ix.year AND del.month = ix.month AND del.day = ix.day
+      GROUP BY del.source, del.sheet)
+SELECT s.source, s.sheet, ix.d AS last_delivered, s.deliveries,
+       CAST(n.n - s.i AS INTEGER) AS snapshots_missed,
+       CAST(date_diff('day', ix.d, n.lake) AS INTEGER) AS days_since,
+       CASE WHEN n.n - s.i <= 0 THEN 'CURRENT' WHEN n.n - s.i <= 2 THEN 'LATE' ELSE 'STALE' END
+           AS status
+FROM s JOIN ix ON s.i = ix.i, n
+"""
+
+
+def sheet_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Which team sheets are current, late or stale against the lake's snapshot days."""
+    return trends.sheet_freshness(_roster(spark, root))

@@ -35,6 +35,7 @@ CASES = [
     (r.monthly_churn, r.MONTHLY_CHURN_SQL),
     (r.scan_snapshots, r.SCAN_SNAPSHOTS_SQL),
     (r.team_skill_matrix, r.TEAM_SKILL_MATRIX_SQL),
+    (r.sheet_freshness, r.SHEET_FRESHNESS_SQL),
 ]
 
 
