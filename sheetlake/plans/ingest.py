@@ -13,6 +13,7 @@ from sheetlake.operators import csvfiles, ingest, quality, sheets, trends, workb
 from sheetlake.sources import snapshots as store
 from sheetlake.functions.text import csv_record
 from sheetlake.sources.files import file_status, write_text_targets
+from sheetlake.sources.refresh import refresh_day
 from sheetlake.session import run_dir
 from sheetlake.tables import ROSTER_COLUMNS, SCHEMAS, read_table
 
@@ -271,3 +272,20 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     candidates = (read_table(spark, root, "workbook_files").select(*ingest.FILE_COLUMNS)
                   .unionByName(read_table(spark, root, "csv_files").select(*ingest.FILE_COLUMNS)))
     return ingest.incremental_files(candidates, read_table(spark, root, "file_ledger"))
+
+
+# The day the daily refresh fills: the first day after the stored snapshots.
+REFRESH_DATE = "2026-07-04"
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The lake's daily job: new or changed workbooks into the day's roster partition.
+
+    Unchanged workbooks are not decoded again; their rows are carried forward from
+    their latest stored day. Rejects, the manifest and the ledger are written too.
+    """
+    lake = run_dir(spark, "daily_refresh")
+    table = store.safe_table_name("roster_" + lake.rsplit("/", 1)[-1])
+    return refresh_day(read_table(spark, root, "workbook_files"),
+                       read_table(spark, root, "file_ledger"),
+                       read_table(spark, root, "team_roster"), REFRESH_DATE, lake, table)

@@ -141,3 +141,45 @@ def test_listing_and_diff_options(spark, sf01):
     assert counts["ONBOARDED"] + counts["OFFBOARDED"] == plain
     after_keyed = snapshots.keyed(snapshots.day_rows(roster, "2026-06-24")).count()
     assert counts["ONBOARDED"] + counts["NO CHANGE"] == after_keyed
+
+
+def _team_workbook(rows):
+    # A roster workbook made up for the test: header row, then one row per member.
+    from tests.test_files_and_workbooks import _xlsx
+    cells = [["S.No", "Names", "Skill Set", "Domain", "DOJ"], *rows]
+    body = "".join(
+        f'<row r="{i + 1}">' + "".join(
+            f'<c r="{chr(65 + j)}{i + 1}" t="inlineStr"><is><t>{v}</t></is></c>'
+            for j, v in enumerate(row)) + "</row>"
+        for i, row in enumerate(cells))
+    return bytearray(_xlsx([("Team", body)], []))
+
+
+def test_daily_refresh_carries_unchanged_workbooks_and_reruns_cleanly(spark):
+    import datetime as dt
+    from sheetlake.sources.refresh import refresh_day
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    t0 = dt.datetime(2026, 7, 3, 20, 0)
+    a = _team_workbook([["1", "Ann", "SQL", "Data", "2020-01-01"], ["2", "Bo", "Go", "Cloud", ""]])
+    b = _team_workbook([["1", "Cy", "AWS", "Cloud", "2021-02-02"], ["x", "Bad", "", "", ""]])
+    files = spark.createDataFrame([("raw/hr/A Team.xlsx", t0, len(a), a),
+                                   ("raw/B.XLSX", t0, len(b), b)], schema)
+    no_ledger = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS))
+    lake = _lake(spark, "refresh")
+    table = store.safe_table_name("r_" + os.path.basename(lake))
+    first = _rows(refresh_day(files, no_ledger, empty, "2026-07-04", lake, table))
+    assert {(r[5], r[0], r[1]) for r in first} == {
+        ("hr/A Team.xlsx", "1", "Ann"), ("hr/A Team.xlsx", "2", "Bo"), ("B.XLSX", "1", "Cy")}
+    again = refresh_day(files, no_ledger, empty, "2026-07-04", lake, table)
+    assert _rows(again) == first
+    # Next day: A is rewritten with one member gone; B is unchanged and carried forward.
+    a2 = _team_workbook([["1", "Ann", "SQL, Spark", "Data", "2020-01-01"]])
+    t1 = t0 + dt.timedelta(days=1)
+    files2 = spark.createDataFrame([("raw/hr/A Team.xlsx", t1, len(a2), a2),
+                                    ("raw/B.XLSX", t0, len(b), b)], schema)
+    nxt = refresh_day(files2, no_ledger, empty, "2026-07-05", lake, table)
+    assert {(r.source, r.s_no, r.skill_set, r.day) for r in nxt.collect()} == {
+        ("hr/A Team.xlsx", "1", "SQL, Spark", "05"), ("B.XLSX", "1", "AWS", "05")}
+    taken = spark.read.parquet(os.path.join(lake, "file_ledger"))
+    assert taken.count() == 3
