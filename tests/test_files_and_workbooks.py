@@ -267,3 +267,22 @@ def test_csv_records_parse_back_to_cells(spark, odd):
 def test_name_normalization_examples():
     names = [_python_name(h, i + 1) for i, h in enumerate(["S.No", "S. No", "S.No.", " Names ", ""])]
     assert names == ["s_no", "s__no", "s_no_", "names", "unnamed_5"]
+
+
+def test_uploads_read_from_storage_round_trip(spark):
+    import uuid
+    from sheetlake.sources.rawzone import list_uploads, read_uploads
+    folder = os.path.join(spark.conf.get("sheetlake.lake.dir"), f"uploads-{uuid.uuid4().hex[:6]}")
+    os.makedirs(os.path.join(folder, "HR Docs"))
+    good = _xlsx([("S", '<row r="1"><c r="A1" t="inlineStr"><is><t>x</t></is></c></row>')], [])
+    with open(os.path.join(folder, "HR Docs", "My Team.XLSX"), "wb") as f:
+        f.write(good)
+    with open(os.path.join(folder, "notes.csv"), "w", encoding="utf-8") as f:
+        f.write("a,b\n1,ü\n")
+    listed = {(r.path, r.length) for r in list_uploads(spark, folder).collect()}
+    assert listed == {("raw/HR Docs/My Team.XLSX", len(good))}
+    books = read_uploads(spark, folder)
+    assert [tuple(r) for r in workbooks.read_workbooks(books).collect()] == [
+        ("raw/HR Docs/My Team.XLSX", "S", 0, ["x"])]
+    csvs = read_uploads(spark, folder, ".csv", prefix="processed/", as_text=True)
+    assert [(r.path, r.content) for r in csvs.collect()] == [("processed/notes.csv", "a,b\n1,ü\n")]
