@@ -20,10 +20,13 @@ from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
 # ---------------------------------------------------------------------------
 
 
-def approx_distinct_members(roster: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_members(roster: DataFrame, rsd: float = 0.007) -> DataFrame:
     """HyperLogLog++ estimate of distinct members per day (relative std. error ``rsd``).
 
     Sketches merge map-side, so a day costs one small register array per task.
+    The default uses 2^15 registers: a standard error near 0.57 %, so a 3 % error
+    bound holds at more than five standard errors; 2^16 registers cost about 50 %
+    more time for a margin that is not needed.
     """
     return keyed(roster).groupBy(*DAY_COLUMNS).agg(
         F.approx_count_distinct(F.struct(*MEMBER_KEY), rsd).cast("double")
