@@ -240,17 +240,21 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Every sheet row of every readable uploaded workbook; unreadable ones are reported."""
     files = read_table(spark, root, "workbook_files")
-    workbooks.unreadable_workbooks(files).write.mode("overwrite").json(
-        run_dir(spark, "unreadable_workbooks"))
-    return workbooks.read_workbooks(files)
+    lake = run_dir(spark, "read_workbooks")
+    decoded = workbooks.stage_decoded(files, f"{lake}/_decoded")
+    workbooks.unreadable_workbooks(files, decoded).write.mode("overwrite").json(
+        f"{lake}/_unreadable")
+    return workbooks.read_workbooks(files, decoded)
 
 
 def workbook_to_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every workbook split into one CSV per kept sheet at its routed path."""
     files = read_table(spark, root, "workbook_files")
     lake = run_dir(spark, "workbook_to_csv")
-    workbooks.unreadable_workbooks(files).write.mode("overwrite").json(f"{lake}/_unreadable")
-    rows = workbooks.workbook_sheets_to_csv(files)
+    decoded = workbooks.stage_decoded(files, f"{lake}/_decoded")
+    workbooks.unreadable_workbooks(files, decoded).write.mode("overwrite").json(
+        f"{lake}/_unreadable")
+    rows = workbooks.workbook_sheets_to_csv(files, decoded)
     records = rows.select("target", "row_index", csv_record(F.col("cells")).alias("record"))
     write_text_targets(records, lake).write.mode("overwrite").parquet(f"{lake}/_written")
     return rows
