@@ -195,7 +195,9 @@ def scan_audit_csv(spark: SparkSession, root: str) -> DataFrame:
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One inferred type per column of each convertible CSV."""
     files = read_table(spark, root, "csv_files")
-    return csvfiles.infer_types(csvfiles.read_csv_files(files), csvfiles.csv_columns(files))
+    parsed = csvfiles.parsed_once(files)
+    return csvfiles.infer_types(csvfiles.read_csv_files(files, parsed),
+                                csvfiles.csv_columns(files, parsed))
 
 
 MIRROR_PATHS_SQL = r"""
