@@ -37,8 +37,15 @@ def _pending_days(roster: DataFrame, watermark: str) -> list[str]:
             .where(F.col("d") > watermark).orderBy("d").collect()]
 
 
-def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, tables):
-    """Run ``merge`` over pending days in chunks, committing each chunk before the next."""
+def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, tables,
+                backfill: bool = True):
+    """Run ``merge`` over pending days in chunks, committing each chunk before the next.
+
+    With ``backfill``, a first run (nothing stored yet) merges every pending day in
+    one chunk, as an initial load would; later runs merge ``days_per_merge`` days
+    at a time. Either way the result is the same, since merging is associative
+    over consecutive chunks of days.
+    """
     spark = roster.sparkSession
     latest = _latest(spark, state_dir)
     current = None
@@ -47,8 +54,9 @@ def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, t
         watermark = latest["last_day"]
         current = tuple(spark.read.parquet(f"{latest['version']}/{t}") for t in tables)
     pending = _pending_days(roster, watermark)
-    for start in range(0, len(pending), days_per_merge):
-        chunk = pending[start:start + days_per_merge]
+    step = max(len(pending), 1) if backfill and latest is None else days_per_merge
+    for start in range(0, len(pending), step):
+        chunk = pending[start:start + step]
         batch = roster.where(reduce(lambda a, b: a | b, [on_day(d) for d in chunk]))
         current = merge(*(current or (None,) * len(tables)), batch)
         version = f"{state_dir}/v-{chunk[-1]}"
@@ -62,17 +70,20 @@ def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, t
     return current
 
 
-def merge_history_days(roster: DataFrame, history_dir: str, days_per_merge: int = 31) -> DataFrame:
+def merge_history_days(roster: DataFrame, history_dir: str, days_per_merge: int = 31,
+                       backfill: bool = True) -> DataFrame:
     """Build the type-2 member history day by day into a stored, resumable table.
 
     Versions are appended or closed as days are merged in date order; merged
     days are skipped on a rerun, so rerunning leaves the history unchanged.
     """
-    (history,) = _merge_days(roster, history_dir, days_per_merge, merge_history, ("versions",))
+    (history,) = _merge_days(roster, history_dir, days_per_merge, merge_history, ("versions",),
+                             backfill)
     return history.select(*VERSION_COLUMNS)
 
 
-def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 31) -> DataFrame:
+def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int = 31,
+                        backfill: bool = True) -> DataFrame:
     """Merge every snapshot day after the stored watermark into the member state.
 
     Days are merged in date order, ``days_per_merge`` at a time; each merge is
@@ -80,5 +91,5 @@ def merge_snapshot_days(roster: DataFrame, state_dir: str, days_per_merge: int =
     current state with ``active`` flags.
     """
     state, sheets = _merge_days(roster, state_dir, days_per_merge, merge_state,
-                                ("members", "sheets"))
+                                ("members", "sheets"), backfill)
     return with_active(state, sheets)

@@ -82,7 +82,7 @@ def test_member_state_resumes_and_skips_merged_days(spark, sf01):
     roster = read_table(spark, sf01, "team_roster")
     state_dir = _lake(spark, "state")
     early = roster.where(F.col("month") == "05")
-    merge_snapshot_days(early, state_dir, days_per_merge=3).count()
+    merge_snapshot_days(early, state_dir, days_per_merge=3, backfill=False).count()
     resumed = merge_snapshot_days(roster, state_dir, days_per_merge=5)
     assert_same_rows(resumed, sf01, history.MEMBER_CURRENT_STATE_SQL)
     rerun = merge_snapshot_days(roster, state_dir, days_per_merge=5)
@@ -92,7 +92,8 @@ def test_member_state_resumes_and_skips_merged_days(spark, sf01):
 def test_history_merged_in_chunks_equals_one_pass(spark, odd):
     roster = read_table(spark, odd, "team_roster")
     history_dir = _lake(spark, "history")
-    merge_history_days(roster.where(F.col("month") == "05"), history_dir, days_per_merge=2).count()
+    merge_history_days(roster.where(F.col("month") == "05"), history_dir, days_per_merge=2,
+                       backfill=False).count()
     merged = merge_history_days(roster, history_dir, days_per_merge=3)
     assert_same_rows(merged, odd, history.MEMBER_HISTORY_SCD2_SQL)
     one_pass = history_ops.member_history_scd2(roster)
