@@ -286,3 +286,42 @@ def test_uploads_read_from_storage_round_trip(spark):
         ("raw/HR Docs/My Team.XLSX", "S", 0, ["x"])]
     csvs = read_uploads(spark, folder, ".csv", prefix="processed/", as_text=True)
     assert [(r.path, r.content) for r in csvs.collect()] == [("processed/notes.csv", "a,b\n1,ü\n")]
+
+
+def test_sheets_written_as_csv_read_back_unchanged(spark, odd):
+    import uuid
+    from sheetlake.operators import sheets
+    from sheetlake.sources.files import parse_csv_files
+    from sheetlake.sources.rawzone import read_uploads
+    rows = read_table(spark, odd, "sheet_rows")
+    folder = os.path.join(spark.conf.get("sheetlake.lake.dir"), f"csv-{uuid.uuid4().hex[:6]}")
+    records = sheets.sheet_records(rows)
+    write_text_targets(records, folder, ".csv").collect()
+    routes = {(r.path, r.sheet): r.target for r in sheets.route_sheets(rows).collect()}
+    winners = {}
+    for (path, sheet), target in routes.items():
+        winners[target] = max(winners.get(target, (path, sheet)), (path, sheet))
+    by_target: dict[str, list] = {}
+    for r in rows.collect():
+        target = routes[(r.path, r.sheet)]
+        if winners[target] == (r.path, r.sheet):
+            by_target.setdefault(target, []).append((r.row_index, r.cells))
+
+    def norm(cells):
+        return [c if c not in ("", None) else None for c in cells]
+
+    parsed = parse_csv_files(read_uploads(spark, folder, ".csv", prefix="", as_text=True))
+    got: dict[str, list] = {}
+    for r in parsed.where("kind in ('header', 'data')").collect():
+        got.setdefault(r.path[: -len(".csv")], []).append((r.row_number, norm(r.cells)))
+    status = {r.path[: -len(".csv")]: r.reason for r in parsed.where("kind = 'status'").collect()}
+    compared = 0
+    for target, cells_by_index in by_target.items():
+        # A line holding one empty field is blank to a CSV reader, so it is skipped.
+        want = [norm(c) for _, c in sorted(cells_by_index, key=lambda x: x[0])
+                if not (len(c) <= 1 and norm(c) == [None] * len(c))]
+        if status.get(target) == "TOO_MANY_FIELDS" or not want:
+            continue
+        assert [c for _, c in sorted(got[target], key=lambda x: x[0])] == want, target
+        compared += 1
+    assert compared > 0
