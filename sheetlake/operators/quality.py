@@ -19,14 +19,25 @@ MANIFEST_COLUMNS = ["source", "sheet", "processed_at", "partition", "total_rows"
                     "rejected_rows", "duplicates_removed", "year", "month", "day"]
 
 
-def validate_rows(df: DataFrame) -> DataFrame:
-    """Add ``valid`` and ``reasons`` (rejection reasons in a fixed order) to each row."""
+def _rejections():
+    """The rejection tests in reporting order, as (reason, condition) pairs."""
     s_no, names = trim_ws(F.col("s_no")), trim_ws(F.col("names"))
     s_no_missing = F.col("s_no").isNull() | (s_no == F.lit(""))
-    reasons = F.array_compact(F.array(
-        F.when(s_no_missing, F.lit(S_NO_MISSING)),
-        F.when(~s_no_missing & ~s_no.rlike("^[0-9]+$"), F.lit(S_NO_NOT_INTEGER)),
-        F.when(F.col("names").isNull() | (names == F.lit("")), F.lit(NAMES_MISSING))))
+    return [(S_NO_MISSING, s_no_missing),
+            (S_NO_NOT_INTEGER, ~s_no_missing & ~s_no.rlike("^[0-9]+$")),
+            (NAMES_MISSING, F.col("names").isNull() | (names == F.lit("")))]
+
+
+def is_valid():
+    """True exactly when a row has no rejection reason."""
+    tests = [condition for _, condition in _rejections()]
+    return ~(tests[0] | tests[1] | tests[2])
+
+
+def validate_rows(df: DataFrame) -> DataFrame:
+    """Add ``valid`` and ``reasons`` (rejection reasons in a fixed order) to each row."""
+    reasons = F.array_compact(F.array(*[F.when(condition, F.lit(reason))
+                                        for reason, condition in _rejections()]))
     return (df.withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == F.lit(0))
             .select(*df.columns, "valid", "reasons"))
@@ -70,7 +81,7 @@ def build_manifest(roster: DataFrame, processed_at=None) -> DataFrame:
     aggregation on the map side), then counted per sheet and day, so no group is
     ever materialized. ``total = valid + rejected + duplicates`` holds by design.
     """
-    validated = validate_rows(roster.select(*ROSTER_COLUMNS))
+    validated = roster.select(*ROSTER_COLUMNS, is_valid().alias("valid"))
     distinct = validated.groupBy(*ROSTER_COLUMNS, "valid").agg(F.count(F.lit(1)).alias("_n"))
     counts = distinct.groupBy(*SHEET_KEY, *DAY_COLUMNS).agg(
         F.sum("_n").alias("total_rows"),
