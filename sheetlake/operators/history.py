@@ -120,6 +120,11 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> tuple[DataFram
     return (history.where(~F.col("is_current")).unionByName(fresh),)
 
 
+def _struct_date(day):
+    """The date of a ``(year, month, day)`` struct column."""
+    return F.try_to_date(F.concat_ws("-", day.year, day.month, day.day), "yyyy-M-d")
+
+
 def current_state(roster: DataFrame) -> DataFrame:
     """One row per member ever seen: the state of its last present day, first and last
     seen, and ``active`` when last seen on its sheet's last delivered day."""
@@ -131,10 +136,10 @@ def current_state(roster: DataFrame) -> DataFrame:
     last_delivered = roster.groupBy(*SHEET_KEY).agg(
         F.max(F.struct(*DAY_COLUMNS)).alias("_sheet_last"))
     joined = join_small(per_member, last_delivered, SHEET_KEY)
-    as_date = lambda s: F.try_to_date(F.concat_ws("-", s.year, s.month, s.day), "yyyy-M-d")
     return joined.select(
         *MEMBER_KEY, *[F.col(f"_last.state.{f}").alias(f) for f in STATE_FIELDS],
-        as_date(F.col("_first")).alias("first_seen"), as_date(F.col("_last")).alias("last_seen"),
+        _struct_date(F.col("_first")).alias("first_seen"),
+        _struct_date(F.col("_last")).alias("last_seen"),
         (F.struct(F.col("_last.year"), F.col("_last.month"), F.col("_last.day"))
          == F.col("_sheet_last")).alias("active"))
 
