@@ -6,10 +6,11 @@ Absence from a day's snapshot means the member was removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.dates import day_parts, on_day, snapshot_date
+from sheetlake.operators.joins import join_small
 from sheetlake.tables import MEMBER_KEY
 
 
@@ -31,16 +32,18 @@ def day_rows(df: DataFrame, day: str) -> DataFrame:
 def _two_days(roster: DataFrame, before: str, after: str) -> DataFrame:
     """Keyed rows of both days, flagged with which days their member is present on.
 
-    One scan reads both days; one shuffle on the member key settles presence, so
-    this replaces the two anti joins (four shuffles) of the naive form.
+    Presence per member comes from a partial aggregation, so repeated copies of a
+    row collapse map-side before any shuffle; it is joined back to the rows with a
+    checked broadcast (no shuffle of the rows), or else a sort-merge join whose
+    skewed partitions adaptive execution splits. A window over the member key
+    would instead put every copy of a hot member into one task.
     """
-    rows = keyed(roster).where(on_day(before) | on_day(after))
-    by_member = Window.partitionBy(*MEMBER_KEY)
-    return (rows
+    rows = (keyed(roster).where(on_day(before) | on_day(after))
             .withColumn("_is_before", on_day(before))
-            .withColumn("_is_after", on_day(after))
-            .withColumn("_member_before", F.max("_is_before").over(by_member))
-            .withColumn("_member_after", F.max("_is_after").over(by_member)))
+            .withColumn("_is_after", on_day(after)))
+    presence = rows.groupBy(*MEMBER_KEY).agg(F.max("_is_before").alias("_member_before"),
+                                             F.max("_is_after").alias("_member_after"))
+    return join_small(rows, presence, MEMBER_KEY)
 
 
 def added_rows(roster: DataFrame, before: str, after: str) -> DataFrame:

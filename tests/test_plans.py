@@ -38,7 +38,8 @@ def test_no_cartesian_product_or_python(spark, sf001, query):
 
 @pytest.mark.parametrize("query,pushed", [
     (roster.snapshot_on, "EqualTo(day,23)"),
-    (roster.added_rows, "EqualTo(day,22)"),
+    (roster.added_rows, "EqualTo(day,24)"),
+    (roster.removed_rows, "EqualTo(day,22)"),
     (roster.roster_listing, "EqualTo(month,06)"),
     (roster.keyword_join, "EqualTo(month,06)"),
 ])
