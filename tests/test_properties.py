@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from sheetlake.operators import snapshots, trends
+from sheetlake.operators import quality, snapshots, trends
 from sheetlake.tables import ROSTER_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in ROSTER_COLUMNS)
@@ -64,3 +64,29 @@ def test_status_counts_match_distinct_members(spark, rows):
                        for r in snapshots.removed_rows(roster, BEFORE, AFTER).collect()}
     assert status["ONBOARDED"] == len(added_members)
     assert status["OFFBOARDED"] == len(removed_members)
+
+
+# Quality laws on generated rows, made up for the test: blank, padded and
+# non-numeric serials, blank names, and exact repeats.
+quality_rows = st.lists(st.builds(
+    lambda s, n, d: (s, n, None, "Cloud", None, "a.xlsx", "Sheet1", "2026", "06", d),
+    st.sampled_from(["1", " 2 ", "3.0", "", None, "x1", "4"]),
+    st.sampled_from(["Ann", " ", "", None, "Bo"]),
+    st.sampled_from(["22", "23"])), max_size=30)
+
+
+@_settings()
+@given(quality_rows)
+def test_manifest_counts_add_up_and_match_parts(spark, rows):
+    roster = spark.createDataFrame(rows, SCHEMA)
+    validated = quality.validate_rows(roster).collect()
+    assert all(r.valid == (len(r.reasons) == 0) for r in validated)
+    deduped = quality.deduplicate_rows(quality.validate_rows(roster))
+    again = quality.deduplicate_rows(quality.validate_rows(deduped))
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, deduped.collect()))
+    per_day = Counter(r.day for r in deduped.collect())
+    rejected = Counter(r.day for r in validated if not r.valid)
+    for m in quality.build_manifest(roster).collect():
+        assert m.total_rows == m.valid_rows + m.rejected_rows + m.duplicates_removed
+        assert m.valid_rows == per_day[m.day] and m.rejected_rows == rejected[m.day]
+        assert m.duplicates_removed >= 0
