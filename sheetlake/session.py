@@ -30,6 +30,22 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Adaptive execution can merge small shuffle partitions but not split large
+    ones (skewed joins aside), so the initial shuffle partition count is set
+    from the input size, leaving AQE to coalesce down to ``partition_bytes``.
+    Scan splits use the same target size.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "sheetlake", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with sheetlake's defaults plus ``conf``."""

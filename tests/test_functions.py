@@ -70,3 +70,10 @@ def test_csv_records(spark):
 ])
 def test_join_dates(spark, text, want):
     assert _one(spark, parse_join_date(F.col("t")), "t string", [(text,)]) == [want]
+
+
+def test_sizing_scales_shuffle_partitions_with_input():
+    from sheetlake.session import sizing_conf
+    small, large = sizing_conf(10 ** 6), sizing_conf(100 * 10 ** 12)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // (256 << 20))
