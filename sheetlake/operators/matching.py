@@ -32,7 +32,7 @@ def _explode_bits(mask_col: str, keywords: list[str]):
 
 def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", month: str = "06",
                  keywords: list[str] | None = None,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS, salts: int = 256) -> DataFrame:
     """Pair keyed roster rows with services sharing a keyword in skills and service name.
 
     Each side carries a bit mask of the keywords it contains and is exploded to
@@ -40,8 +40,9 @@ def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", mon
     pair is kept only on the lowest bit the two masks share, so a pair sharing
     two keywords appears once while repeated rows still give repeated pairs.
     The join key has only a few values, so the catalog side is broadcast when
-    its size check passes; otherwise the roster side is salted and the catalog
-    replicated per salt, which spreads each keyword over many tasks.
+    its size check passes; otherwise the roster side is salted into ``salts``
+    buckets and the catalog replicated once per bucket, which spreads each
+    keyword over that many tasks.
     """
     keywords = keywords or CLOUD_KEYWORDS
     left = (keyed(month_rows(roster, year, month))
@@ -57,7 +58,6 @@ def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", mon
     if fits(right, max_broadcast_rows):
         pairs = left.join(F.broadcast(right), "_kw")
     else:
-        salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left = left.withColumn("_salt", F.pmod(F.xxhash64("team_member", "domain", "_lm"),
                                                F.lit(salts)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
