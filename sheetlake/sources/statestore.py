@@ -62,8 +62,9 @@ def _merge_days(roster: DataFrame, state_dir: str, days_per_merge: int, merge, t
         version = f"{state_dir}/v-{chunk[-1]}"
         for name, df in zip(tables, current):
             df.write.mode("overwrite").parquet(f"{version}/{name}")
-        spark.createDataFrame([(chunk[-1], version)], PROGRESS_SCHEMA).write.mode(
-            "append").parquet(f"{state_dir}/_progress")
+        progress = spark.range(1).select(F.lit(chunk[-1]).alias("last_day"),
+                                         F.lit(version).alias("version"))
+        progress.write.mode("append").parquet(f"{state_dir}/_progress")
         current = tuple(spark.read.parquet(f"{version}/{t}") for t in tables)
     if current is None:
         raise ValueError("no snapshot days to merge")
