@@ -6,6 +6,10 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from sheetlake.functions.text import csv_record
+from sheetlake.sources.csvtext import split_records
 
 from sheetlake.operators import quality, snapshots, trends
 from sheetlake.tables import ROSTER_COLUMNS
@@ -90,3 +94,18 @@ def test_manifest_counts_add_up_and_match_parts(spark, rows):
         assert m.total_rows == m.valid_rows + m.rejected_rows + m.duplicates_removed
         assert m.valid_rows == per_day[m.day] and m.rejected_rows == rejected[m.day]
         assert m.duplicates_removed >= 0
+
+
+# Cell text made up for the test, leaning on the characters CSV must quote.
+cell = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\r\nü✓;|')), max_size=8))
+
+
+@_settings()
+@given(st.lists(st.lists(cell, min_size=2, max_size=4), min_size=1, max_size=8))
+def test_csv_records_round_trip(spark, rows):
+    df = spark.createDataFrame([(r,) for r in rows], "cells array<string>")
+    records = [r[0] for r in df.select(csv_record(F.col("cells"))).collect()]
+    for original, record in zip(rows, records):
+        parsed, unclosed = split_records(record)
+        assert not unclosed
+        assert parsed == [[c if c is not None else "" for c in original]]
