@@ -1,4 +1,4 @@
-"""Laws of the snapshot diffs on small generated rosters, odd rows included."""
+"""Laws of the diffs, the quality steps and CSV records on small generated rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetlake.functions.text import csv_record
-from sheetlake.sources.csvtext import split_records
-
 from sheetlake.operators import quality, snapshots, trends
+from sheetlake.sources.csvtext import split_records
 from sheetlake.tables import ROSTER_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in ROSTER_COLUMNS)
