@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 LAKE_DIR_CONF = "sheetlake.lake.dir"
 
 # Settings every sheetlake session should carry. Time zone UTC makes date
-# arithmetic on snapshot timestamps independent of where the driver runs.
+# arithmetic on snapshot timestamps independent of where the Spark driver runs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
