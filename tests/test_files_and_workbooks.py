@@ -149,13 +149,23 @@ def test_ingest_report_and_parquet_round_trip(spark, sf01):
             expected = {"bigint": "int64", "double": "double", "boolean": "bool",
                         "string": "string"}[types.get((path, name), "string")]
             assert arrow_type == expected
-        if types and table.num_rows:
-            column = table.column_names[0]
-            raw = sorted(((n, v) for p, n, c, v in long_rows if p == path and c == column))
-            values = table.column(column).to_pylist()
-            for (n, v), got in zip(raw, values):
-                if v is None or v in csvfiles.MISSING_TOKENS:
-                    assert got is None
+        for name in table.column_names:
+            raw = dict(((n, v) for p, n, c, v in long_rows if p == path and c == name))
+            kind = types.get((path, name), "string")
+            want = [_typed(raw.get(n), kind) for n in range(1, table.num_rows + 1)]
+            assert table.column(name).to_pylist() == want, (path, name)
+
+
+def _typed(value, kind):
+    if value is None or value in csvfiles.MISSING_TOKENS:
+        return None
+    if kind == "bigint":
+        return int(value)
+    if kind == "double":
+        return float(value)
+    if kind == "boolean":
+        return value.lower() == "true"
+    return value
 
 
 def test_mirror_paths_only_swap_the_final_extension(spark):
