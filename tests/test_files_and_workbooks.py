@@ -130,11 +130,13 @@ def test_infer_types_matches_brute_force(spark, scale):
     assert got == want
 
 
-def test_ingest_report_and_parquet_round_trip(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_report_and_parquet_round_trip(spark, scale):
+    sf01 = data_dir(scale)
     files = read_table(spark, sf01, "csv_files")
     report = {r.path: r for r in csvfiles.ingest_report(files).collect()}
     assert {r.status for r in report.values()} <= {"CONVERTED", "FAILED"}
-    lake = os.path.join(spark.conf.get("sheetlake.lake.dir"), "convert-test")
+    lake = os.path.join(spark.conf.get("sheetlake.lake.dir"), f"convert-{scale}")
     written = {r.path: r for r in csvfiles.write_parquet_files(files, lake).collect()}
     converted = {p for p, r in report.items() if r.status == "CONVERTED"}
     assert set(written) == converted
