@@ -337,3 +337,28 @@ def test_sheets_written_as_csv_read_back_unchanged(spark, odd):
         assert [c for _, c in sorted(got[target], key=lambda x: x[0])] == want, target
         compared += 1
     assert compared > 0
+
+
+def test_decoder_reads_strict_namespaces_and_implicit_positions():
+    # A workbook written by hand for the test in the strict OOXML namespace.
+    ns = 'xmlns="http://purl.oclc.org/ooxml/spreadsheetml/main"'
+    rel_ns = 'xmlns:r="http://purl.oclc.org/ooxml/officeDocument/relationships"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("_rels/.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
+                   '2006/relationships"><Relationship Id="r1" Type="http://purl.oclc.org/ooxml/'
+                   'officeDocument/relationships/officeDocument" Target="/xl/workbook.xml"/>'
+                   '</Relationships>')
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="Only" '
+                   'sheetId="1" r:id="rS"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.'
+                   'openxmlformats.org/package/2006/relationships"><Relationship Id="rS" '
+                   'Type="http://purl.oclc.org/ooxml/officeDocument/relationships/worksheet" '
+                   'Target="/xl/worksheets/only.xml"/></Relationships>')
+        z.writestr("xl/worksheets/only.xml", f'<worksheet {ns}><sheetData>'
+                   '<row><c t="inlineStr"><is><t>a</t></is></c><c t="e"><v>#N/A</v></c></row>'
+                   '<row><c><v>1.5</v></c><c t="d"><v>2024-01-31T00:00:00</v></c><c t="b">'
+                   '<v>0</v></c></row></sheetData></worksheet>')
+    sheets = list(decode_workbook(buf.getvalue()))
+    assert sheets == [(0, "Only", [["a", "#N/A", None],
+                                   ["1.5", "2024-01-31T00:00:00", "False"]])]
