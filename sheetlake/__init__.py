@@ -9,4 +9,12 @@ Every operator is a plain ``DataFrame -> DataFrame`` function, so it composes
 with ``df.transform`` and runs wherever Spark runs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions this package hands to executors (decoders, parsers, matchers, writers)
+# travel by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
