@@ -90,18 +90,27 @@ class WordEncoder:
             self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
         return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
-    def __call__(self, block: Block, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a block, and each text's first (n + 1 values); ``end_id`` closes each text."""
-        starts = _pieces(block)
-        data = block.data
+    def _pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and word number of each piece of a block."""
+        starts, data = _pieces(block), block.data
         if self._lowers:
             data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
-        edges = np.append(starts, len(block.data)).astype(np.int64)
+        edges = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts),
                                        [None, pa.py_buffer(edges), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        words = [w.rstrip(b" \n") for w in coded.dictionary.to_pylist()]
-        number = self._numbers(words)[coded.indices.to_numpy()]
+        numbers = self._numbers([w.rstrip(b" \n") for w in coded.dictionary.to_pylist()])
+        return starts, numbers[coded.indices.to_numpy()]
+
+    def count(self, block: Block) -> np.ndarray:
+        """The number of ids of each text."""
+        starts, number = self._pieces(block)
+        ends = np.concatenate([[0], np.cumsum(np.diff(self._bounds)[number])])
+        return np.diff(ends[np.searchsorted(starts, block.offsets)])
+
+    def __call__(self, block: Block, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a block, and each text's first (n + 1 values); ``end_id`` closes each text."""
+        starts, number = self._pieces(block)
         lengths = self._bounds[number + 1] - self._bounds[number]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.arange(ends[-1]) + np.repeat(self._bounds[number] - ends[:-1], lengths)]
