@@ -36,7 +36,7 @@ def template_words(text: Column) -> Column:
 
     A name is a capitalised word inside a sentence: one after a small letter or a comma.
     """
-    named = F.regexp_replace(_joined_decimals(text), r"\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{L}+", NAME)
+    named = F.regexp_replace(_joined_decimals(text), r"\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{Ll}++(?!\p{L})", NAME)
     numbered = F.regexp_replace(F.lower(named), r"\d[\d_]*", f" {NUMBER} ")
     measured = F.regexp_replace(numbered, f"(?<={NUMBER} {{1,2}})(?:{'|'.join(UNITS)})(?![\\p{{L}}])", UNIT)
     return F.filter(F.split(measured, rf"[^\p{{L}}{NUMBER}-{UNIT}]+"), lambda w: w != "")
