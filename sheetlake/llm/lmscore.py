@@ -26,7 +26,7 @@ from sheetlake.session import run_dir
 BACKOFF = 0.4
 # Bigrams seen less often count as unseen.
 MIN_COUNT = 2
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 200_000
 TEXT_START = 0
 
 _DEALT = pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ("before", "word", "texts", "sizes")])
@@ -64,6 +64,18 @@ def _known_counts(frequent: tuple[np.ndarray, np.ndarray], ids: np.ndarray) -> n
     return np.where(known[at] == ids, counts[at], 0)
 
 
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` words: those from the lowest class of frequency on that still fits."""
+    level = F.floor(8 * F.log2("n"))
+    left, lowest = most, None
+    for found in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # a few hundred
+        left -= found["count"]
+        if left < 0:
+            break
+        lowest = found["level"]
+    return counted.where(level >= lowest) if lowest is not None else counted.orderBy(F.desc("n"), "word").limit(most)
+
+
 def score_texts(texts: DataFrame, text: str = "text", key: str = "doc_id", backoff: float = BACKOFF,
                 min_count: int = MIN_COUNT, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """``key``, ``n_words``, ``log_score`` and ``mean_log_score`` of every text.
@@ -80,8 +92,8 @@ def score_texts(texts: DataFrame, text: str = "text", key: str = "doc_id", backo
      .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder))
     counted = spark.read.parquet(folder)
     total = counted.where(F.col("word") != TEXT_START).agg(F.sum("n")).first()[0] or 1
-    top = counted.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas().sort_values("word")
-    if top.empty:
+    top = _most_frequent(counted, frequent_words).toArrow().sort_by("word")
+    if not len(top):
         return lowered.select(F.col("key").alias(key), F.lit(0).cast("bigint").alias("n_words"),
                               F.lit(0.0).alias("log_score"), F.lit(None).cast("double").alias("mean_log_score"))
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy().astype(np.uint64), top["n"].to_numpy()))
