@@ -28,6 +28,8 @@ BACKOFF = 0.4
 MIN_COUNT = 2
 FREQUENT_WORDS = 200_000
 TEXT_START = 0
+# Text handled at a time; the arrays made from it take about thirty times as much.
+BLOCK_BYTES = 3 << 20
 
 _DEALT = pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ("before", "word", "texts", "sizes")])
 
@@ -41,7 +43,7 @@ def _word_ids(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column(0), 16 << 20):
+        for block in text_blocks(batch.column(0), BLOCK_BYTES):
             ids, n = np.unique(_word_ids(block)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -101,7 +103,7 @@ def score_texts(texts: DataFrame, text: str = "text", key: str = "doc_id", backo
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch.column(1), 16 << 20):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids, bounds = _word_ids(block)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 before, word = ids, np.append(ids[1:], np.uint64(TEXT_START))  # a last word precedes a start
