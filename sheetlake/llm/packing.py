@@ -84,7 +84,7 @@ def token_counts(tokenizer_path: str, spark: SparkSession) -> Callable[[Column],
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer.value)
         for batch in batches:
-            yield pa.array([n + 1 for block in text_blocks(batch, 4 << 20)
+            yield pa.array([n + 1 for block in text_blocks(batch, 2 << 20)
                             for n in encoder.count(block).tolist()], pa.int32())
 
     return F.arrow_udf(count, "int")

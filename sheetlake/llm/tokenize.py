@@ -15,7 +15,7 @@ import pyarrow as pa
 from sheetlake.llm.textbuf import Block, text_blocks
 
 # Words remembered per task, at most; beyond that, the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 # Byte-level vocabularies write these bytes as the characters from 256 on, others as themselves.
 _SHIFTED = [*range(33), *range(127, 161), 173]
@@ -125,7 +125,7 @@ def encode_texts(encoder: WordEncoder, texts: pa.Array, end_id: int | None = Non
                  dtype: str = "<u4") -> pa.Array:
     """Each text's ids as packed little-endian integers; a null is an empty text."""
     out = []
-    for block in text_blocks(texts, 4 << 20):
+    for block in text_blocks(texts, 2 << 20):
         ids, bounds = encoder(block, end_id)
         ids = ids.astype(dtype)
         out.append(pa.Array.from_buffers(
