@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlake.functions.text import skill_tokens, trim_ws
+from sheetlake.operators.components import connected_components
 from sheetlake.operators.joins import fits, join_small, materialize
 from sheetlake.operators.snapshots import keyed
-from sheetlake.session import ensure_checkpoint_dir
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
 
 # ---------------------------------------------------------------------------
@@ -70,35 +70,23 @@ def _member_name_keys(roster: DataFrame) -> DataFrame:
     return names.join(keys, "names").select(*MEMBER_KEY, "_key").distinct()
 
 
-def member_identity_clusters(roster: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def member_identity_clusters(roster: DataFrame) -> DataFrame:
     """Connected components of members linked by a shared name key and joining date.
 
-    Members and link keys form a bipartite graph; each round moves the least
-    member key across one member-link-member hop with two grouped minimums, then
-    checkpoints the labels to cut lineage, until no label changes. Unlinked
-    members are their own cluster.
+    All members with one name key and date are linked to the least of them, so links grow
+    with the members and not with their pairs. Unlinked members are their own cluster.
     """
-    ensure_checkpoint_dir(roster.sparkSession)
     members = keyed(roster).select(*MEMBER_KEY).distinct()
     dojs = (keyed(roster).where(F.col("doj").isNotNull() & (F.col("doj") != ""))
             .select(*MEMBER_KEY, "doj").distinct())
-    edges = (_member_name_keys(roster).join(dojs, MEMBER_KEY)
-             .select(F.struct(*MEMBER_KEY).alias("m"), F.struct("_key", "doj").alias("link"))
-             .checkpoint())
-    labels = members.select(F.struct(*MEMBER_KEY).alias("m"),
-                            F.struct(*MEMBER_KEY).alias("label")).checkpoint()
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        link_label = edges.join(labels, "m").groupBy("link").agg(F.min("label").alias("label"))
-        reached = edges.join(link_label, "link").groupBy("m").agg(F.min("label").alias("_new"))
-        updated = labels.join(reached, "m", "left").select(
-            "m", F.least("label", F.coalesce("_new", "label")).alias("label"),
-            (F.coalesce("_new", "label") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    named = _member_name_keys(roster).join(dojs, MEMBER_KEY).select(
+        F.struct(*MEMBER_KEY).alias("a"), "_key", "doj")
+    named = materialize(named)
+    least = named.groupBy("_key", "doj").agg(F.min("a").alias("b"))
+    groups = connected_components(named.join(least, ["_key", "doj"]))
+    labels = (members.select(F.struct(*MEMBER_KEY).alias("m"))
+              .join(groups, F.col("m") == F.col("node"), "left")
+              .select("m", F.coalesce("component", "m").alias("label")))
     return labels.select(F.col("m.source").alias("source"), F.col("m.sheet").alias("sheet"),
                          F.col("m.s_no").alias("s_no"),
                          F.col("label.source").alias("cluster_source"),

@@ -24,7 +24,7 @@ def _rejections():
     s_no, names = trim_ws(F.col("s_no")), trim_ws(F.col("names"))
     s_no_missing = F.col("s_no").isNull() | (s_no == F.lit(""))
     return [(S_NO_MISSING, s_no_missing),
-            (S_NO_NOT_INTEGER, ~s_no_missing & ~s_no.rlike("^[0-9]+$")),
+            (S_NO_NOT_INTEGER, ~s_no_missing & ~s_no.rlike(r"^[0-9]+\z")),
             (NAMES_MISSING, F.col("names").isNull() | (names == F.lit("")))]
 
 

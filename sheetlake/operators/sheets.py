@@ -63,11 +63,18 @@ def headers(trimmed: DataFrame) -> DataFrame:
 
 
 def unique_names(names: DataFrame, key: list[str]) -> DataFrame:
-    """Make ``column_name`` unique within ``key``: later repeats get ``_1``, ``_2``."""
+    """Make ``column_name`` unique within ``key``: later repeats get ``_1``, ``_2`` and so on.
+
+    Suffixed names that the header already has are passed over.
+    """
     repeat = Window.partitionBy(*key, "column_name").orderBy("position")
-    n = F.row_number().over(repeat) - 1
-    return names.withColumn("column_name", F.when(n == 0, F.col("column_name"))
-                            .otherwise(F.concat(F.col("column_name"), F.lit("_"), n.cast("string"))))
+    numbered = (names.withColumn("_n", F.row_number().over(repeat) - 1)
+                .withColumn("_all", F.collect_set("column_name").over(Window.partitionBy(*key))))
+    free = F.filter(F.transform(F.sequence(F.lit(1), F.col("_n") + F.size("_all")),
+                                lambda k: F.concat("column_name", F.lit("_"), k.cast("string"))),
+                    lambda name: ~F.array_contains("_all", name))
+    return numbered.withColumn("column_name", F.when(F.col("_n") == 0, F.col("column_name"))
+                               .otherwise(F.element_at(free, F.col("_n")))).drop("_n", "_all")
 
 
 def header_names(header_rows: DataFrame, key: list[str], cells: str = "header") -> DataFrame:

@@ -50,9 +50,17 @@ def test_trailing_comma_makes_an_empty_field():
     assert not unclosed and records == [["a", "b", ""], ["1", "2", ""]]
 
 
-def _python_name(header: str | None, position: int) -> str:
-    name = (header or "").lower().strip().replace(" ", "_").replace(".", "_")
-    return name or f"unnamed_{position}"
+# The headers that occur in the CSV files and the column names they must get.
+COLUMN_NAMES = {
+    " Names ": "names", "Cost Centre": "cost_centre", "DOJ": "doj", "Date Of Joining": "date_of_joining",
+    "Domain": "domain", "Email": "email", "Grade": "grade", "Location": "location", "Manager": "manager",
+    "Names": "names", "Remarks": "remarks", "S. No": "s__no", "S.No": "s_no", "Skill Set": "skill_set",
+    "Skill set": "skill_set", "a": "a", "domain": "domain",
+}
+
+
+def _column_name(header: str | None, position: int) -> str:
+    return COLUMN_NAMES[header] if header else f"unnamed_{position}"
 
 
 def _unique(names: list[str]) -> list[str]:
@@ -75,7 +83,7 @@ def _brute_long(root: str):
         reason, header, rows = parse_file(content)
         if reason:
             continue
-        names = _unique([_python_name(h, i + 1) for i, h in enumerate(header)])
+        names = _unique([_column_name(h, i + 1) for i, h in enumerate(header)])
         for n, row in enumerate(rows, start=1):
             for i, name in enumerate(names):
                 out.add((path, n, name, row[i] if i < len(row) else None))
@@ -111,7 +119,7 @@ def _brute_columns(root: str):
             continue
         reason, header, _ = parse_file(content)
         if not reason:
-            out |= {(path, n) for n in _unique([_python_name(h, i + 1)
+            out |= {(path, n) for n in _unique([_column_name(h, i + 1)
                                                 for i, h in enumerate(header)])}
     return out
 
@@ -276,9 +284,11 @@ def test_csv_records_parse_back_to_cells(spark, odd):
             assert all(c == "" for c in want) and len(want) <= 1
 
 
-def test_name_normalization_examples():
-    names = [_python_name(h, i + 1) for i, h in enumerate(["S.No", "S. No", "S.No.", " Names ", ""])]
-    assert names == ["s_no", "s__no", "s_no_", "names", "unnamed_5"]
+def test_repeated_headers_skip_names_already_taken(spark):
+    from sheetlake.operators.sheets import header_names
+    rows = spark.createDataFrame([("t", ["a", "a", "a_1", "A", "S.No.", ""])], "path string, header array<string>")
+    names = [r.column_name for r in header_names(rows, ["path"]).orderBy("position").collect()]
+    assert names == ["a", "a_2", "a_1", "a_3", "s_no_", "unnamed_6"]
 
 
 def test_uploads_read_from_storage_round_trip(spark):

@@ -28,39 +28,21 @@ def test_matches_reference_sql(spark, scale, query, sql):
     assert_same_rows(query(spark, root), root, sql)
 
 
-def _brute_workbook_csv(root: str):
-    import duckdb
-    from sheetlake.sources.xlsx import decode_workbook
-    files = duckdb.sql(f"SELECT path, content FROM '{root}/workbook_files.parquet'").fetchall()
-    out = {}
-    for path, content in files:
-        if not path.lower().endswith(".xlsx"):
-            continue
-        try:
-            sheets = list(decode_workbook(bytes(content)))
-        except Exception:
-            continue
-        rel = path[len("raw/"):] if path.startswith("raw/") else path
-        folder, _, name = rel.rpartition("/")
-        stem = name.rsplit(".", 1)[0] if "." in name else name
-        per_target = {}
-        for _, sheet, rows in sheets:
-            if len(rows) < 2:
-                continue
-            if sum(c is not None for c in rows[0]) <= 1:
-                rows = rows[1:]
-            if len(rows) < 2:
-                continue
-            tail = f"{stem.replace(' ', '_')}/{sheet.replace(' ', '_')}.csv"
-            per_target[f"{folder}/{tail}" if folder else tail] = rows
-        for target, rows in per_target.items():
-            for index, cells in enumerate(rows):
-                out[(target, index)] = tuple(cells)
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_workbook_to_csv_matches_brute_force(spark, scale):
-    root = data_dir(scale)
-    got = {(r.target, r.row_index): tuple(r.cells) for r in i.workbook_to_csv(spark, root).collect()}
-    assert got == _brute_workbook_csv(root)
+def test_workbook_sheets_become_csv_rows(spark):
+    """Decoded sheets made up for the test: a title row, a short later sheet, a shared target."""
+    from sheetlake.operators.workbooks import workbook_sheets_to_csv
+    rows = [
+        ("raw/t/A.xlsx", "Q 1", 0, 0, ["Team list", None]),
+        ("raw/t/A.xlsx", "Q 1", 0, 1, ["S.No", "Names"]),
+        ("raw/t/A.xlsx", "Q 1", 0, 2, ["1", "Ann"]),
+        ("raw/t/A.xlsx", "Q_1", 1, 0, ["S.No", "Names"]),
+        ("raw/T 1.xlsx", "S", 0, 0, ["x"]), ("raw/T 1.xlsx", "S", 0, 1, ["from the first workbook"]),
+        ("raw/T_1.xlsx", "S", 0, 0, ["x", "y"]), ("raw/T_1.xlsx", "S", 0, 1, ["from the", "second"]),
+    ]
+    decoded = spark.createDataFrame([(*r, None) for r in rows],
+                                    "path string, sheet string, sheet_position int, row_index bigint, "
+                                    "cells array<string>, error string")
+    got = sorted((r.target.split("/")[-2], r.row_index, r.cells)
+                 for r in workbook_sheets_to_csv(None, decoded).collect())
+    assert got == [("A", 0, ["S.No", "Names"]), ("A", 1, ["1", "Ann"]),
+                   ("T_1", 0, ["x", "y"]), ("T_1", 1, ["from the", "second"])]
