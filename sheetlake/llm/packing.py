@@ -87,7 +87,8 @@ def token_counts(tokenizer_path: str, spark: SparkSession) -> Callable[[Column],
             yield pa.array([n + 1 for block in text_blocks(batch, 4 << 20)
                             for n in encoder.count(block).tolist()], pa.int32())
 
-    return F.arrow_udf(count, "int")
+    # Not deterministic for Spark, so that a filter on the counts does not tokenize once more.
+    return F.arrow_udf(count, "int").asNondeterministic()
 
 
 def pack(texts: DataFrame, n_tokens: Column, key: str = "doc_id",
