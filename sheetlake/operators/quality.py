@@ -53,11 +53,17 @@ def deduplicate_rows(validated: DataFrame, columns: list[str] | None = None) ->
     return validated.where(F.col("valid")).select(*columns).dropDuplicates(columns)
 
 
-def write_rejects(validated: DataFrame, lake_dir: str) -> str:
+def _append_by_day(rows: DataFrame, dest: str, run: str | None) -> None:
+    """Append JSON files per day, and per run when it is named."""
+    parts = DAY_COLUMNS if run is None else [*DAY_COLUMNS, "run"]
+    rows = rows if run is None else rows.withColumn("run", F.lit(run))
+    rows.write.mode("append").partitionBy(*parts).json(dest)
+
+
+def write_rejects(validated: DataFrame, lake_dir: str, run: str | None = None) -> str:
     """Save rejected rows with their reasons under ``validation-reports/``."""
     dest = f"{lake_dir.rstrip('/')}/validation-reports"
-    (validated.where(~F.col("valid")).drop("valid")
-     .write.mode("append").partitionBy(*DAY_COLUMNS).json(dest))
+    _append_by_day(validated.where(~F.col("valid")).drop("valid"), dest, run)
     return dest
 
 
@@ -95,13 +101,13 @@ def build_manifest(roster: DataFrame, processed_at=None) -> DataFrame:
         .alias("duplicates_removed"), *DAY_COLUMNS)
 
 
-def write_manifest(manifest: DataFrame, lake_dir: str, columns: list[str]) -> str:
+def write_manifest(manifest: DataFrame, lake_dir: str, columns: list[str],
+                   run: str | None = None) -> str:
     """Append manifest rows as JSON, each carrying the column list of its partition."""
     dest = f"{lake_dir.rstrip('/')}/manifest"
     # One row per sheet and day, so one file per day keeps the manifest compact.
-    (manifest.withColumn("columns", F.array(*[F.lit(c) for c in columns]))
-     .repartition(*DAY_COLUMNS)
-     .write.mode("append").partitionBy(*DAY_COLUMNS).json(dest))
+    rows = manifest.withColumn("columns", F.array(*[F.lit(c) for c in columns]))
+    _append_by_day(rows.repartition(*DAY_COLUMNS), dest, run)
     return dest
 
 

@@ -6,6 +6,7 @@ import os
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.operators import ingest as ingest_ops
@@ -184,3 +185,72 @@ def test_daily_refresh_carries_unchanged_workbooks_and_reruns_cleanly(spark):
         ("hr/A Team.xlsx", "1", "SQL, Spark", "05"), ("B.XLSX", "1", "AWS", "05")}
     taken = spark.read.parquet(os.path.join(lake, "file_ledger"))
     assert taken.count() == 3
+
+
+def _uploads(spark, *books):
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    return spark.createDataFrame([(p, t, len(c), c) for p, t, c in books], schema)
+
+
+def test_refresh_keeps_members_of_an_unreadable_upload_and_tries_it_again(spark):
+    import datetime as dt
+    from sheetlake.sources.refresh import current_report, refresh_day
+    t0, t1 = dt.datetime(2026, 7, 3, 20), dt.datetime(2026, 7, 4, 20)
+    good = _team_workbook([["1", "Ann", "SQL", "Data", ""], ["2", "Bo", "Go", "Cloud", ""]])
+    none = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    # Rows kept elsewhere were never checked: one has no serial number, one is repeated.
+    old = ("1", "Cy", "AWS", "Cloud", "", "B.xlsx", "Team", "2026", "07", "01")
+    previous = spark.createDataFrame([old, old, (None,) + old[1:]],
+                                     ", ".join(f"{c} string" for c in ROSTER_COLUMNS))
+    known = spark.createDataFrame([("raw/B.xlsx", t0, len(good))], none.schema)
+    lake = _lake(spark, "refresh")
+    table = store.safe_table_name("r_" + os.path.basename(lake))
+
+    def run(day, a, when):
+        files = _uploads(spark, ("raw/A.xlsx", when, a), ("raw/B.xlsx", t0, good))
+        rows = refresh_day(files, known, previous, day, lake, table)
+        return sorted((r.source, r.s_no, r.names) for r in rows.collect())
+
+    members = [("A.xlsx", "1", "Ann"), ("A.xlsx", "2", "Bo"), ("B.xlsx", "1", "Cy")]
+    assert run("2026-07-04", good, t0) == members
+    assert [(r.source, r.names, r.reasons)
+            for r in current_report(spark, lake, "validation-reports").collect()] == [
+        ("B.xlsx", "Cy", ["S_NO_MISSING"])]
+    counts = {r.source: (r.total_rows, r.valid_rows, r.rejected_rows, r.duplicates_removed)
+              for r in current_report(spark, lake, "manifest").collect()}
+    assert counts == {"A.xlsx": (2, 2, 0, 0), "B.xlsx": (3, 1, 1, 1)}
+    # Bytes made up for the test: an upload that is no workbook.
+    assert run("2026-07-05", b"damaged", t1) == members
+    ledger = spark.read.parquet(os.path.join(lake, "file_ledger"))
+    assert ledger.where(ledger.modification_time == t1).count() == 0
+    repaired = _team_workbook([["1", "Ann", "SQL", "Data", ""]])
+    assert run("2026-07-05", repaired, t1) == [members[0], members[2]]
+
+
+@pytest.mark.parametrize("step", ["write_rejects", "write_manifest", "append_ledger"])
+def test_refresh_repeated_after_a_stop_leaves_one_copy_of_each_report(spark, monkeypatch, step):
+    import datetime as dt
+    from sheetlake.operators import quality
+    from sheetlake.sources.refresh import current_report, refresh_day
+    book = _team_workbook([["1", "Ann", "SQL", "Data", ""], ["x", "Bad", "", "", ""]])
+    files = _uploads(spark, ("raw/A.xlsx", dt.datetime(2026, 7, 3, 20), book))
+    none = spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS))
+    lake = _lake(spark, "refresh")
+    table = store.safe_table_name("r_" + os.path.basename(lake))
+    module = ingest_ops if step == "append_ledger" else quality
+    original = getattr(module, step)
+
+    def stop_after(*args):
+        if step != "append_ledger":
+            original(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, step, stop_after)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_day(files, none, empty, "2026-07-04", lake, table)
+    for _ in range(2):
+        assert refresh_day(files, none, empty, "2026-07-04", lake, table).count() == 1
+        assert current_report(spark, lake, "validation-reports").count() == 1
+        assert [r.total_rows for r in current_report(spark, lake, "manifest").collect()] == [2]
