@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from sheetlake.functions.text import skill_tokens, trim_ws
 from sheetlake.operators.components import connected_components
-from sheetlake.operators.joins import fits, join_small, materialize
+from sheetlake.operators.joins import join_small, materialize
 from sheetlake.operators.snapshots import keyed
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
 
@@ -185,31 +185,27 @@ def train_domain_model(rows: DataFrame, smoothing: float = 1.0):
 def predict_domains(texts: DataFrame, labels: DataFrame, weights: DataFrame) -> DataFrame:
     """Most likely label per distinct ``skill_set`` text: ``(skill_set, predicted, score)``.
 
-    Scores add per-token gains from a join on the token; the label list (one row
-    per domain, checked small) rides along as an array so every label is scored
-    without pairing texts with labels in a join.
+    A token adds to a label's score only if the label was seen with it. So a text's best
+    label either shares a token with it, found by a join on the token, or is the best for
+    texts of that many unseen tokens, computed once per number of tokens. No text is paired
+    with every label.
     """
-    if not fits(labels, 10_000):
-        raise ValueError("too many domain labels to score")
-    label_rows = labels.collect()
-    table = F.array(*[F.struct(F.lit(r["label"]).alias("label"),
-                               F.lit(r["display"]).alias("display"),
-                               F.lit(float(r["log_prior"])).alias("prior"),
-                               F.lit(float(r["log_unseen"])).alias("unseen"))
-                      for r in label_rows])
     tokens = texts.select("skill_set", F.array_distinct(skill_tokens(F.col("skill_set"))).alias("_t"))
-    gains = (tokens.select("skill_set", F.explode("_t").alias("token"))
+    tokens = tokens.withColumn("_n", F.when(F.col("_t").isNull(), 0).otherwise(F.size("_t")))
+    # Distinct token counts of texts: a short list of small numbers, whatever the number of texts.
+    lengths = [r["_n"] for r in tokens.select("_n").distinct().collect()]
+    base = F.col("log_prior") + F.col("_n").cast("double") * F.col("log_unseen")
+    unseen = (labels.withColumn("_n", F.explode(F.lit(lengths).cast("array<int>")))
+              .groupBy("_n").agg(F.max(F.struct(base.alias("score"), "display")).alias("_s")))
+    gains = (tokens.select("skill_set", "_n", F.explode("_t").alias("token"))
              .join(weights, "token")
-             .groupBy("skill_set", "label").agg(F.sum("gain").alias("_g"))
-             .groupBy("skill_set").agg(F.map_from_entries(F.collect_list(F.struct("label", "_g")))
-                                       .alias("_gain")))
-    scored = tokens.join(gains, "skill_set", "left").select(
-        "skill_set", F.transform(table, lambda l: F.struct(
-            (l["prior"] + F.coalesce(F.size("_t"), F.lit(0)).cast("double") * l["unseen"]
-             + F.coalesce(F.try_element_at(F.col("_gain"), l["label"]), F.lit(0.0)))
-            .alias("score"), l["display"].alias("display"))).alias("_s"))
-    best = F.array_max("_s")
-    return scored.select("skill_set", best["display"].alias("predicted"), best["score"].alias("score"))
+             .groupBy("skill_set", "_n", "label").agg(F.sum("gain").alias("_g")))
+    seen = gains.join(labels, "label").select(
+        "skill_set", F.struct((base + F.col("_g")).alias("score"), "display").alias("_s"))
+    best = (seen.unionByName(tokens.join(unseen, "_n").select("skill_set", "_s"))
+            .groupBy("skill_set").agg(F.max("_s").alias("_s")))
+    return best.select("skill_set", F.col("_s.display").alias("predicted"),
+                       F.col("_s.score").alias("score"))
 
 
 def domain_from_skills(roster: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Join strategies with a checked broadcast.
 
-A side is broadcast only after counting it against a row bound, so what goes to
+A side is broadcast only after measuring its rows and bytes, so what goes to
 every executor is proven small at run time. The side is materialized once with a
 reliable checkpoint before it is counted, so the count and the join read the
 same stored rows instead of computing an aggregate over the big input twice.
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from sheetlake.session import ensure_checkpoint_dir
 
-# Largest side, in rows, that is shipped to every executor.
+# Largest side, in rows and in bytes of its values, that is shipped to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -24,6 +25,14 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def measured_small(stored: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when a materialized side is within both bounds; bytes are those of its JSON text."""
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(
+        F.octet_length(F.to_json(F.struct(*stored.columns))).cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -38,7 +47,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """
     if not stored:
         small = materialize(small)
-    joined = big.join(F.broadcast(small) if fits(small, max_rows) else small, on, how)
+    joined = big.join(F.broadcast(small) if measured_small(small, max_rows) else small, on, how)
     if how in ("left_semi", "semi", "left_anti", "anti"):
         return joined.select(*big.columns)
     return joined

@@ -184,3 +184,29 @@ def test_row_count_forecast_matches_rolling_statistics(spark, sf01):
     got = {(r.source, r.sheet, r.year, r.month, r.day): (r.row_count, r.status)
            for r in plans.row_count_forecast(spark, sf01).collect()}
     assert got == want
+
+
+def test_domains_are_predicted_among_more_than_ten_thousand_labels(spark):
+    labels = spark.range(10_050).selectExpr(
+        "concat('d', id) AS label", "concat('D', id) AS display",
+        "-9.0D - id / 100000 AS log_prior", "-5.0D + id / 100000 AS log_unseen")
+    weights = spark.createDataFrame([("sql", "d7", 3.0), ("sql", "d9000", 2.0), ("go", "d9000", 4.0)],
+                                    "token string, label string, gain double")
+    gain = {("sql", 7): 3.0, ("sql", 9000): 2.0, ("go", 9000): 4.0}
+    texts = {"": [], "SQL": ["sql"], "SQL, Go": ["sql", "go"], "Rust, C, Ada": ["rust", "c", "ada"]}
+    got = {r.skill_set: (r.predicted, round(r.score, 6)) for r in analytics.predict_domains(
+        spark.createDataFrame([(t,) for t in texts], "skill_set string"), labels, weights).collect()}
+    for text, tokens in texts.items():
+        score, best = max((-9.0 - i / 100000 + len(tokens) * (-5.0 + i / 100000)
+                           + sum(gain.get((t, i), 0.0) for t in tokens), f"D{i}")
+                          for i in range(10_050))
+        assert got[text] == (best, round(score, 6))
+
+
+def test_a_side_of_few_but_long_rows_is_not_broadcast(spark):
+    from sheetlake.operators.joins import measured_small
+    side = spark.createDataFrame([(1, "x" * 5000), (2, None)], "id int, text string")
+    assert measured_small(side)
+    assert not measured_small(side, max_bytes=5000)
+    assert not measured_small(side, max_rows=1)
+    assert measured_small(side.limit(0))

@@ -372,3 +372,32 @@ def test_decoder_reads_strict_namespaces_and_implicit_positions():
     sheets = list(decode_workbook(buf.getvalue()))
     assert sheets == [(0, "Only", [["a", "#N/A", None],
                                    ["1.5", "2024-01-31T00:00:00", "False"]])]
+
+
+def test_files_get_their_name_only_when_complete(tmp_path):
+    from pyarrow.fs import LocalFileSystem
+    from sheetlake.sources.files import WholeFile
+    target = tmp_path / "hr" / "team.csv"
+    first, second = [WholeFile(LocalFileSystem(), str(target)) for _ in range(2)]
+    first.stream.write(b"a,b\r\n")
+    second.stream.write(b"a,")
+    assert not target.exists()
+    first.publish()
+    assert target.read_bytes() == b"a,b\r\n"
+    second.stream.write(b"b\r\n")
+    second.publish()
+    assert target.read_bytes() == b"a,b\r\n"
+    assert [p.name for p in target.parent.iterdir()] == ["team.csv"]
+
+
+def test_output_folders_are_addressed_as_spark_does(spark):
+    from sheetlake.sources.files import output_root
+    assert output_root(spark, "s3a://lake/out") == "s3://lake/out"
+    assert output_root(spark, "/data/out") == "/data/out"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://names:8020")
+    try:
+        assert output_root(spark, "/data/out") == "hdfs://names:8020/data/out"
+    finally:
+        conf.set("fs.defaultFS", before)
