@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sheetlake.functions.dates import snapshot_date
 from sheetlake.functions.text import skill_tokens, trim_ws
 from sheetlake.operators.components import connected_components
+from sheetlake.operators.history import parse_join_date
 from sheetlake.operators.joins import join_small, materialize
 from sheetlake.operators.snapshots import keyed
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
@@ -70,6 +72,43 @@ def _member_name_keys(roster: DataFrame) -> DataFrame:
     return names.join(keys, "names").select(*MEMBER_KEY, "_key").distinct()
 
 
+def leaver_destinations(roster: DataFrame) -> DataFrame:
+    """Whether people who left a sheet MOVED to another, are STILL_LISTED on one, or LEFT.
+
+    A person is a name key and a joining date; people without either are left out. A person
+    has left a sheet that delivered again after their last day on it. They moved when a sheet
+    that had delivered before first lists them later; the earliest such sheet is named.
+    Windows hold one row per person and day, so a name on very many sheets stays small.
+    """
+    person, day = ["name_key", "join_date"], snapshot_date()
+    sheets = roster.groupBy(*SHEET_KEY).agg(F.min(day).alias("_opened"), F.max(day).alias("_latest"))
+    listed = keyed(roster).where("names is not null and doj is not null").groupBy(
+        "names", "doj", *SHEET_KEY).agg(F.min(day).alias("_from"), F.max(day).alias("last_day"))
+    listed = materialize(listed)
+    keys = listed.select("names").distinct().withColumn("name_key", name_key(F.col("names")))
+    stays = (listed.join(keys, "names").withColumn("join_date", parse_join_date(F.col("doj")))
+             .where("name_key != '' and join_date is not null")
+             .groupBy(*person, *SHEET_KEY).agg(F.min("_from").alias("_from"),
+                                               F.max("last_day").alias("last_day")))
+    stays = materialize(join_small(stays, sheets, SHEET_KEY))
+    arrivals = stays.groupBy(*person, F.col("_from").alias("_day")).agg(
+        F.min(F.when(F.col("_opened") < F.col("_from"), F.struct("_from", *SHEET_KEY))).alias("_to"))
+    last_days = stays.select(*person, F.col("last_day").alias("_day"),
+                             F.lit(None).cast(arrivals.schema["_to"].dataType).alias("_to"))
+    days = arrivals.unionByName(last_days).groupBy(*person, "_day").agg(F.min("_to").alias("_to"))
+    by_day = Window.partitionBy(*person).orderBy("_day")
+    # The last of a person's days is also their last day on any sheet.
+    after = days.select(*person, F.col("_day").alias("last_day"),
+                        F.min("_to").over(by_day.rowsBetween(1, Window.unboundedFollowing))
+                        .alias("_next"),
+                        F.lead("_day").over(by_day).isNotNull().alias("_listed"))
+    left = stays.where("_latest > last_day").join(after, [*person, "last_day"])
+    outcome = (F.when(F.col("_next").isNotNull(), F.lit("MOVED"))
+               .when(F.col("_listed"), F.lit("STILL_LISTED")).otherwise(F.lit("LEFT")))
+    return left.select(*person, *SHEET_KEY, "last_day", outcome.alias("outcome"),
+                       F.col("_next.source").alias("to_source"), F.col("_next.sheet").alias("to_sheet"))
+
+
 def member_identity_clusters(roster: DataFrame) -> DataFrame:
     """Connected components of members linked by a shared name key and joining date.
 

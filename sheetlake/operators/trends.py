@@ -201,3 +201,33 @@ def monthly_churn(roster: DataFrame) -> DataFrame:
 def dated(df: DataFrame) -> DataFrame:
     """Add the snapshot ``date`` column."""
     return df.withColumn("date", snapshot_date())
+
+
+def size_gate(roster: DataFrame, released: list[str] | None = None) -> DataFrame:
+    """Each day's keyed row count against the last published day's, and which day is served.
+
+    A day is HELD when it has fewer than 0.8 or more than 1.5 times the rows of the last
+    PUBLISHED day before it. Held days never become a baseline, so a lasting change stays held
+    until one of its days is ``released`` (``YYYY-MM-DD``). The first day is published.
+    """
+    counts = keyed(roster).groupBy(*DAY_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per calendar day: these are taken in order, each depending on those before.
+    days = counts.agg(F.sort_array(F.collect_list(F.struct(*DAY_COLUMNS, "row_count"))).alias("_d"))
+    judged = ("array<struct<year:string,month:string,day:string,row_count:bigint,"
+              "baseline_count:bigint,status:string,served_day:string>>")
+    start = F.struct(F.lit(None).cast("bigint").alias("base"), F.lit(None).cast("string").alias("served"),
+                     F.array().cast(judged).alias("days"))
+
+    def judge(state, day):
+        n, base = day["row_count"], state["base"]
+        date = F.concat_ws("-", day["year"], day["month"], day["day"])
+        passes = base.isNull() | date.isin(released or []) | ((5 * n >= 4 * base) & (2 * n <= 3 * base))
+        served = F.when(passes, date).otherwise(state["served"])
+        row = F.struct(*[day[c].alias(c) for c in (*DAY_COLUMNS, "row_count")],
+                       base.alias("baseline_count"),
+                       F.when(passes, F.lit("PUBLISHED")).otherwise(F.lit("HELD")).alias("status"),
+                       served.alias("served_day"))
+        return F.struct(F.when(passes, n).otherwise(base).alias("base"), served.alias("served"),
+                        F.concat(state["days"], F.array(row)).alias("days"))
+
+    return days.select(F.inline(F.aggregate("_d", start, judge, lambda state: state["days"])))

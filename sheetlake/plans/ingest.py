@@ -6,10 +6,13 @@ root (see :mod:`sheetlake.session`) and return what they stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.operators import csvfiles, ingest, quality, sheets, trends, workbooks
+from sheetlake.operators.joins import join_small, materialize
 from sheetlake.sources import snapshots as store
 from sheetlake.functions.text import csv_record
 from sheetlake.sources.files import file_status, write_text_targets
@@ -151,23 +154,137 @@ def daily_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     save rejected rows with reasons, write the day's manifest, and append the
     ingested workbooks to the ledger last, so a failed run can simply be repeated.
     """
-    lake = run_dir(spark, "daily_snapshot_ingest")
+    return _ingest_sheets(spark, root, run_dir(spark, "daily_snapshot_ingest"))
+
+
+def _ingest_sheets(spark: SparkSession, root: str, lake: str) -> DataFrame:
     sheet_rows = read_table(spark, root, "sheet_rows")
     # Stage the day's candidate rows once; the partition, rejects and manifest all read them.
-    ingest.sheet_roster_rows(sheet_rows, RUN_DATE).write.mode("overwrite").parquet(
-        f"{lake}/_candidates")
+    ingest.sheet_roster_rows(sheet_rows, RUN_DATE).write.parquet(f"{lake}/_candidates")
+    stored = _store_days(spark, lake, [RUN_DATE])
+    uploads = read_table(spark, root, "sheet_uploads")
+    taken = uploads.join(sheet_rows.select("path").distinct(), "path", "left_semi")
+    ingest.append_ledger(taken, f"{lake}/file_ledger")
+    return stored
+
+
+def _store_days(spark: SparkSession, lake: str, days: list[str]) -> DataFrame:
+    """Store the candidate rows staged under ``lake`` as the partitions of ``days``.
+
+    Rejected rows and the manifest are written too.
+    """
     candidates = spark.read.schema(SCHEMAS["team_roster"]).parquet(f"{lake}/_candidates")
     table = store.safe_table_name("roster_" + lake.rsplit("/", 1)[-1])
     stored = store.write_snapshot(ingest.snapshot_rows(candidates), table, f"{lake}/team_roster",
-                                  days=[RUN_DATE])
+                                  days=days)
     quality.write_rejects(quality.validate_rows(candidates), lake)
     quality.write_manifest(quality.build_manifest(candidates), lake, ROSTER_COLUMNS)
-    files = read_table(spark, root, "workbook_files").select(*ingest.FILE_COLUMNS)
-    taken = files.join(sheet_rows.select("path").distinct(), "path", "left_semi")
-    ingest.append_ledger(taken, f"{lake}/file_ledger")
     return stored
 
 
+UPLOAD_OUTCOMES_SQL = _HEADER_NAMES + f""",
+p AS (SELECT k.path, k.sheet, k.row_index, names.column_name AS c,
+             CASE WHEN names.position <= len(k.cells) THEN k.cells[names.position] END AS v
+      FROM k JOIN names ON k.path = names.path AND k.sheet = names.sheet AND k.row_index > names.hi),
+w AS (SELECT path, sheet, row_index,
+             {", ".join(f"max(v) FILTER (WHERE c = '{f}') AS {f}" for f in _ROSTER_FIELDS)}
+      FROM p GROUP BY path, sheet, row_index),
+v AS (SELECT *, coalesce(regexp_full_match(trim(s_no, {_TRIM}), '[0-9]+') AND trim(names, {_TRIM}) <> '',
+                         false) AS ok FROM w),
+o AS (SELECT u.path, u.modification_time, u.length,
+             (SELECT count(DISTINCT sheet) FROM sheet_rows r WHERE r.path = u.path) AS sheets,
+             (SELECT count(DISTINCT sheet) FROM k WHERE k.path = u.path) AS kept_sheets,
+             (SELECT count(DISTINCT ROW(sheet, s_no, names, skill_set, domain, doj)) FROM v
+              WHERE v.path = u.path AND ok) AS stored_rows,
+             (SELECT count(*) FROM v WHERE v.path = u.path AND NOT ok) AS rejected_rows
+      FROM sheet_uploads u)
+SELECT *, CASE WHEN sheets = 0 THEN 'NO_SHEETS' WHEN kept_sheets = 0 THEN 'NO_DATA'
+               WHEN stored_rows = 0 THEN 'ALL_REJECTED' ELSE 'STORED' END AS outcome
+FROM o
+"""
+
+
+def upload_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each uploaded workbook, after its rows are stored.
+
+    Every upload not yet in the ledger is entered there last, also those without usable rows.
+    """
+    lake = run_dir(spark, "upload_outcomes")
+    _ingest_sheets(spark, root, lake)
+    uploads = read_table(spark, root, "sheet_uploads")
+    ledger = spark.read.schema(SCHEMAS["file_ledger"]).parquet(f"{lake}/file_ledger")
+    outcomes = materialize(ingest.upload_outcomes(uploads, read_table(spark, root, "sheet_rows"), RUN_DATE))
+    ingest.append_ledger(materialize(ingest.incremental_files(outcomes, ledger)), f"{lake}/file_ledger")
+    return outcomes
+
+
+# The days whose partitions are rebuilt from stored workbook versions.
+REBUILD_DAYS = ("2026-05-18", "2026-07-03")
+
+
+def rebuild_snapshots(spark: SparkSession, root: str,
+                      between: tuple[str, str] = REBUILD_DAYS) -> DataFrame:
+    """The roster partitions of all days ``between`` two, rebuilt from every stored workbook version.
+
+    Each day takes a workbook's last readable version uploaded by then. Every version is decoded
+    once, and its rows are stored for all days it was in use.
+    """
+    lake = run_dir(spark, "rebuild_snapshots")
+    versions = read_table(spark, root, "workbook_versions")
+    # Each version is decoded as a workbook of its own, named by its upload time and path.
+    stamp = F.unix_micros("modification_time").cast("string")
+    named = versions.withColumn("path", F.concat(stamp, F.lit(":"), "path"))
+    decoded = workbooks.stage_decoded(named, f"{lake}/_decoded")
+    unreadable = workbooks.unreadable_workbooks(named, decoded)
+    unreadable.write.json(f"{lake}/unreadable")
+    readable = (versions.select("path", "modification_time", stamp.alias("_stamp"))
+                .where(F.lower("path").endswith(".xlsx"))
+                .withColumn("_version", F.concat("_stamp", F.lit(":"), "path"))
+                .join(unreadable.select(F.col("path").alias("_version")), "_version", "left_anti"))
+    in_use = ingest.versions_in_use(readable, *between).select(
+        F.concat(stamp, F.lit(":"), "path").alias("source"), "days")
+    rows = ingest.sheet_roster_rows(workbooks.read_workbooks(named, decoded), between[0])
+    daily = join_small(rows, in_use, ["source"]).withColumn("_day", F.explode("days"))
+    daily.select(*[F.col(c) for c in _ROSTER_FIELDS],
+                 F.regexp_replace("source", "^[0-9]+:(raw/)?", "").alias("source"), "sheet",
+                 *[F.date_format("_day", f).alias(c) for c, f in
+                   (("year", "yyyy"), ("month", "MM"), ("day", "dd"))]
+                 ).write.parquet(f"{lake}/_candidates")
+    first, last = [dt.date.fromisoformat(day) for day in between]
+    days = [str(first + dt.timedelta(n)) for n in range((last - first).days + 1)]
+    return _store_days(spark, lake, days)
+
+
+PUBLISH_CHECKED_SNAPSHOTS_SQL = """
+WITH RECURSIVE d AS (
+  SELECT year, month, day, count(*) AS n, row_number() OVER (ORDER BY year, month, day) AS i
+  FROM team_roster WHERE s_no IS NOT NULL GROUP BY year, month, day),
+g AS (
+  SELECT i, CAST(NULL AS BIGINT) AS base, true AS ok, n AS kept, concat_ws('-', year, month, day) AS served
+  FROM d WHERE i = 1
+  UNION ALL
+  SELECT i, base, ok, CASE WHEN ok THEN n ELSE base END, CASE WHEN ok THEN today ELSE served END
+  FROM (SELECT d.i, g.kept AS base, 5 * d.n >= 4 * g.kept AND 2 * d.n <= 3 * g.kept AS ok, d.n,
+               concat_ws('-', d.year, d.month, d.day) AS today, g.served
+        FROM g JOIN d ON d.i = g.i + 1))
+SELECT year, month, day, n AS row_count, base AS baseline_count,
+       CASE WHEN ok THEN 'PUBLISHED' ELSE 'HELD' END AS status, served AS served_day
+FROM d JOIN g ON d.i = g.i
+"""
+
+
+def publish_checked_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the days whose size passes the gate; readers keep the last good one otherwise.
+
+    Held days are stored apart, so that they can be released later.
+    """
+    lake = run_dir(spark, "publish_checked_snapshots")
+    roster = read_table(spark, root, "team_roster")
+    gate = materialize(trends.size_gate(roster))
+    store.publish_days(roster, gate, store.safe_table_name("roster_" + lake.rsplit("/", 1)[-1]), lake)
+    return gate
+
+
 def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Store every roster day as its own partition and return the stored table."""
     lake = run_dir(spark, "write_snapshot")

@@ -25,6 +25,9 @@ SCHEMAS = {
                         "duplicates_removed bigint, year string, month string, day string"),
     "sheet_rows": "path string, sheet string, row_index bigint, cells array<string>",
     "workbook_files": "path string, modification_time timestamp, length bigint, content binary",
+    "workbook_versions": "path string, modification_time timestamp, length bigint, content binary",
+    "sheet_uploads": "path string, modification_time timestamp, length bigint",
+    "curated_files": "path string, modification_time timestamp, length bigint, content binary",
     "csv_files": "path string, modification_time timestamp, length bigint, content string",
     "file_ledger": "path string, modification_time timestamp, length bigint",
     "column_inventory": ("table_name string, year string, month string, day string, "

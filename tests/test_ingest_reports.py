@@ -18,6 +18,8 @@ CASES = [
     (i.mirror_paths, i.MIRROR_PATHS_SQL),
     (i.incremental_ingest, i.INCREMENTAL_INGEST_SQL),
     (i.daily_snapshot_ingest, i.DAILY_SNAPSHOT_INGEST_SQL),
+    (i.upload_outcomes, i.UPLOAD_OUTCOMES_SQL),
+    (i.publish_checked_snapshots, i.PUBLISH_CHECKED_SNAPSHOTS_SQL),
 ]
 
 
