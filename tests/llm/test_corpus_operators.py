@@ -79,6 +79,29 @@ def test_near_duplicates_group_edited_copies_only(spark):
     assert got == group
 
 
+def _edited(rng: random.Random, text: list[str], share: float) -> list[str]:
+    text = list(text)
+    for i in rng.sample(range(len(text)), int(share * len(text))):
+        text[i] = _words(rng, 1) + "x"
+    return text
+
+
+def _share_found(spark, pairs, others=()):
+    """Share of pairs of texts that land in one group, with ``others`` before them."""
+    rows = [*others, *(" ".join(text) for pair in pairs for text in pair)]
+    got = {r.doc_id: r.group_id for r in neardup.near_duplicates(spark.createDataFrame(enumerate(rows), DOCS)).collect()}
+    return sum(got[i] == got[i + 1] for i in range(len(others), len(rows), 2)) / len(pairs)
+
+
+def test_near_duplicates_behind_a_shared_passage(spark):
+    rng = random.Random(9)
+    passage = _words(rng, 150)
+    others = [f"{passage} {_words(rng, 50)}" for _ in range(60)]
+    for share in (0.05,):
+        texts = [f"{passage} {_words(rng, 50)}".split() for _ in range(100)]
+        assert _share_found(spark, [(t, _edited(rng, t, share)) for t in texts], others) > 0.95
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     got = {r.doc_id: r.group_id for r in neardup.near_duplicates(odd_docs).collect()}
     assert got == {i: {1: 0, 4: 3}.get(i, i) for i in range(12)}
