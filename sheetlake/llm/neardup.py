@@ -14,6 +14,7 @@ texts that share nothing else are not compared pair by pair.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,25 @@ from sheetlake.llm.textbuf import mix, shingles, text_blocks, words
 from sheetlake.operators.components import connected_components
 from sheetlake.operators.joins import join_small, materialize
 
-# Words in a k-mer, and the length of text from which it is used.
-KMER_WORDS = ((5, 0),)
-SKETCHES = 12
+# Words in a k-mer, and the length of text from which it is used: in a short text, few edits
+# leave no long run of words.
+KMER_WORDS = ((1, 0), (2, 11), (4, 40))
 SIMILARITY = 0.8
+# Share of the pairs with as many edits as permitted that agree in a sketch.
+RECALL = 0.99
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 # The low bits of a k-mer's value under a hash function tell its place in the block.
 _PLACE_BITS = 24
 _ROW = np.uint64(0xD6E8FEB86659FD93)
 
 
+def sketches_needed(similarity: float, size: int) -> int:
+    """Sketches by which texts with scattered edits agree at least once, with ``RECALL``."""
+    kept = similarity ** size
+    agree = (kept / (2 - kept)) ** 2
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - agree)) if agree < RECALL else 1
+
+
 def _kinds(lengths: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each size of k-mers and the texts it is used for; two similar texts have one in common."""
     ends = [*(first for _, first in KMER_WORDS[1:]), np.inf]
@@ -81,7 +91,7 @@ def _sketches(hashes: np.ndarray, bounds: np.ndarray, similarity: float, least:
         if not len(kmers):
             continue
         some, firsts = np.unique(row, return_index=True)
-        seeds = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)
+        seeds = mix(np.arange(1, sketches_needed(similarity, size) + 1, dtype=np.uint64)
                     * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size)) | np.uint64(1)
         bits = max(_PLACE_BITS, len(kmers).bit_length())
         low, place = np.uint64((1 << bits) - 1), np.arange(len(kmers), dtype=np.uint64)

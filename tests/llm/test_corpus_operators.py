@@ -93,11 +93,20 @@ def _share_found(spark, pairs, others=()):
     return sum(got[i] == got[i + 1] for i in range(len(others), len(rows), 2)) / len(pairs)
 
 
+def test_near_duplicates_up_to_the_promised_edits(spark):
+    rng = random.Random(8)
+    for share in (0.1, 0.15, 0.2):
+        texts = [_words(rng, rng.choice([10, 20, 30, 45, 200])).split() for _ in range(300)]
+        assert _share_found(spark, [(t, _edited(rng, t, share)) for t in texts]) > 0.95
+    short = [_words(rng, rng.randint(5, 10)).split() for _ in range(200)]
+    assert _share_found(spark, [(t, [*t[:2], "changed", *t[3:]]) for t in short]) > 0.95
+
+
 def test_near_duplicates_behind_a_shared_passage(spark):
     rng = random.Random(9)
     passage = _words(rng, 150)
     others = [f"{passage} {_words(rng, 50)}" for _ in range(60)]
-    for share in (0.05,):
+    for share in (0.05, 0.1, 0.2):
         texts = [f"{passage} {_words(rng, 50)}".split() for _ in range(100)]
         assert _share_found(spark, [(t, _edited(rng, t, share)) for t in texts], others) > 0.95
 
