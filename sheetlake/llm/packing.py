@@ -1,9 +1,10 @@
 """Variable-capacity best-fit packing of texts into training sequences.
 
 Several sequence lengths are permitted, each at its own cost. Texts, longest first, go to
-the open sequence with the least room that still holds them. Where none does, the length
-that costs least for each token it can still get is opened. In the end every sequence is
-cut down to the shortest permitted length that holds its contents.
+the open sequence with the least room that still holds them. Where none does, a new one is
+opened, of the length that costs least for each token that the remaining texts can fill it
+with. In the end every sequence is cut down to the shortest permitted length that holds its
+contents.
 """
 
 from __future__ import annotations
@@ -39,20 +40,42 @@ def split_long(lengths: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarra
     return text, first, np.minimum(lengths[text] - first, largest)
 
 
+def _filling(room: int, free: list[int], lengths: int) -> list[tuple[int, int]]:
+    """Pieces that fill a room, longest first: length and number. ``lengths`` has a bit for each free one."""
+    taken = []
+    while fitting := lengths & ((2 << room) - 1):
+        n = fitting.bit_length() - 1
+        taken.append((n, min(free[n], room // n)))
+        room -= n * taken[-1][1]
+        lengths = fitting ^ (1 << n)
+    return taken
+
+
 def best_fit(lengths: np.ndarray, capacities: tuple[int, ...],
              costs: dict[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack pieces; gives each piece's bin and offset, and each bin's final capacity.
 
     Open bins are kept by the room they have left. The next larger room with an open bin is
     found by looking at the bits of one number, so a piece costs the same for any number of
-    bins. Ties go to the bin opened last.
+    bins. Ties go to the bin opened last. What a new bin is expected to get is not counted on
+    for the next ones.
     """
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     open_bins: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]
     rooms, size, used = 0, [], []
-    left = int(lengths.sum())
+    free = np.bincount(lengths, minlength=capacities[-1] + 1).tolist()
+    left, free_lengths = free.copy(), sum(1 << n for n, count in enumerate(free) if count)
+
+    def keep(n: int, count: int) -> None:
+        nonlocal free_lengths
+        if free[n] and not count:
+            free_lengths ^= 1 << n
+        free[n] = count
+
     for i in np.argsort(-lengths, kind="stable").tolist():
         n = int(lengths[i])
+        left[n] -= 1
+        keep(n, min(free[n], left[n]))
         fitting = rooms >> n
         if fitting:
             room = n + (fitting & -fitting).bit_length() - 1
@@ -60,14 +83,21 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...],
             if not open_bins[room]:
                 rooms ^= 1 << room
         else:
-            # What a new bin can still get: all tokens left, this piece's among them.
-            room = min((c for c in capacities if c >= n), key=lambda c: costs[c] / min(c, left))
+            best = None
+            for c in capacities:
+                if c >= n:
+                    filling = _filling(c - n, free, free_lengths)
+                    cost = costs[c] / (n + sum(m * count for m, count in filling))
+                    if best is None or cost < best[0]:
+                        best = cost, c, filling
+            _, room, filling = best
+            for m, count in filling:
+                keep(m, free[m] - count)
             b = len(size)
             size.append(room)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += n
-        left -= n
         room -= n
         if room:
             open_bins[room].append(b)

@@ -162,6 +162,12 @@ def test_packing_holds_every_token_once(spark):
     assert packing.pack(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_packing_opens_the_length_that_texts_can_fill():
+    costs = {c: packing.sequence_cost(c) for c in packing.CAPACITIES}
+    bins, _, capacities = packing.best_fit(np.full(300, 300), packing.CAPACITIES, costs)
+    assert set(capacities.tolist()) == {1024} and set(np.bincount(bins).tolist()) == {3}
+
+
 def test_fingerprints_of_edits(odd_docs):
     texts = sorted(_texts(odd_docs).items(), reverse=True)
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(odd_docs).collect()}
