@@ -3,7 +3,8 @@
 Numbers, names and units of measure become typed placeholders in documents and benchmark
 items alike. Windows of the resulting templates are hashed and joined. An item counts as
 leaked where enough of its windows stand in a document at one distance, and where its slots
-are filled consistently: what the item says in two places, the document does too.
+in those windows are filled consistently: what the item says in two places, the document
+does too.
 """
 
 from __future__ import annotations
@@ -75,20 +76,22 @@ def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: s
     sizes = [WINDOW_WORDS, *sorted(r[0] for r in short)]  # at most three more
     windows = (asked.select("item_id", F.size("words").alias("n"), F.inline(_windows(F.col("item_text"), sizes)))
                .where(F.col("size") == F.least("n", F.lit(WINDOW_WORDS)))
-               .groupBy("item_id", "hash").agg(F.min("at").alias("item_at")))
+               .groupBy("item_id", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
     needed = windows.groupBy("item_id").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
     windows = windows.join(needed, "item_id")
 
     found = join_small(texts.select(F.col(key).alias("key"), F.inline(_windows(F.col(text), sizes))),
                        windows, "hash")
     runs = materialize(found.groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                       .agg(F.count_distinct("item_at").alias("windows"), F.max("needed").alias("needed"))
-                       .where("windows >= needed").drop("needed"))
+                       .agg(F.collect_set("item_at").alias("places"), F.max("needed").alias("needed"),
+                            F.max("item_size").alias("item_size"))
+                       .withColumn("windows", F.size("places").cast("long")).where("windows >= needed").drop("needed"))
 
     slots = (asked.select("item_id", F.posexplode(F.arrays_zip(
         F.col("words").alias("word"), plain_words(F.col("item_text")).alias("value"))).alias("at", "slot"))
         .where(F.col("slot.word").isin(NUMBER, NAME, UNIT)).select("item_id", "at", "slot.value"))
-    filled = materialize(runs.join(slots, "item_id"))
+    filled = materialize(runs.join(slots, "item_id").where(F.exists(
+        "places", lambda first: F.col("at").between(first, first + F.col("item_size") - 1))).drop("places"))
     plain = join_small(texts.select(F.col(key).alias("key"), F.col(text).alias("text")),
                        filled.select("key").distinct(), "key", "left_semi")
     values = (filled.join(plain.select("key", plain_words(F.col("text")).alias("plain")), "key")

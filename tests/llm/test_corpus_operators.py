@@ -256,6 +256,15 @@ def test_templates_find_changed_questions(spark, odd_docs):
     assert decontaminate.contamination(docs, items.limit(0)).count() == 0
 
 
+def test_templates_find_parts_of_questions(spark):
+    words = ("a farmer puts 12 eggs into every box and sells each full box at the market "
+             "for 3 coins while another 12 eggs stay at home for breakfast").split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[:15]) + " and then 7 or 8 or 9 people came by with 40 or 50 more"),
+                                  (2, " ".join([*words[:16], "hall", *words[16:]]))], DOCS)
+    assert {r.doc_id for r in decontaminate.contamination(docs, items).collect()} == {1, 2}
+
+
 def test_archives_of_both_versions(spark):
     def archive(version, records):
         about = f"{version} 0 Test\nfields\n".encode()
