@@ -4,7 +4,8 @@ Numbers, names and units of measure become typed placeholders in documents and b
 items alike. Windows of the resulting templates are hashed and joined. An item counts as
 leaked where enough of its windows stand in a document at one distance, and where its slots
 in those windows are filled consistently: what the item says in two places, the document
-does too.
+does too. A name that begins a sentence looks like any other word there, so there are two
+templates: one with such words as they are, and one with a placeholder for each of them.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ def _joined_decimals(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "_")
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, openings: bool = False) -> Column:
     """Lower-case words, with placeholders for numbers, names and the units after numbers.
 
-    A name is a capitalised word inside a sentence: one after a small letter or a comma.
+    A name is a capitalised word inside a sentence: one after a small letter or a comma. With
+    ``openings``, it is any capitalised word.
     """
-    named = F.regexp_replace(_joined_decimals(text), r"\p{Lu}(?<=[\p{Ll},] \p{Lu})\p{Ll}++(?!\p{L})", NAME)
+    before = r"(?<!\p{L}\p{Lu})" if openings else r"(?<=[\p{Ll},] \p{Lu})"
+    named = F.regexp_replace(_joined_decimals(text), rf"\p{{Lu}}{before}\p{{Ll}}++(?!\p{{L}})", NAME)
     numbered = F.regexp_replace(F.lower(named), r"\d[\d_]*", f" {NUMBER} ")
     measured = F.regexp_replace(numbered, f"(?<={NUMBER} {{1,2}})(?:{'|'.join(UNITS)})(?![\\p{{L}}])", UNIT)
     return F.filter(F.split(measured, rf"[^\p{{L}}{NUMBER}-{UNIT}]+"), lambda w: w != "")
@@ -50,16 +53,17 @@ def plain_words(text: Column) -> Column:
 
 
 def _windows(text: Column, sizes: list[int]) -> Column:
-    """Hashes of all windows of a text's template: ``size``, ``at`` (from 0) and ``hash``.
+    """Hashes of all windows of a text's templates: ``openings``, ``size``, ``at`` (from 0) and ``hash``.
 
     The words are bound by an outer function, or they would be found anew for each window.
     """
-    def hashed(words: Column, size: int) -> Column:
+    def hashed(words: Column, openings: Column, size: int) -> Column:
         return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
-            F.lit(size).alias("size"), (i - 1).alias("at"), F.xxhash64(F.slice(words, i, size)).alias("hash")))
+            openings.alias("openings"), F.lit(size).alias("size"), (i - 1).alias("at"),
+            F.xxhash64(F.slice(words, i, size)).alias("hash")))
 
-    return F.flatten(F.flatten(F.transform(F.array(template_words(text)), lambda words: F.array(
-        *[F.when(F.size(words) >= size, hashed(words, size)).otherwise(F.array()) for size in sizes]))))
+    return F.flatten(F.flatten(F.transform(F.array(template_words(text), template_words(text, True)), lambda words, k: F.array(
+        *[F.when(F.size(words) >= size, hashed(words, k == 1, size)).otherwise(F.array()) for size in sizes]))))
 
 
 def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
@@ -76,31 +80,33 @@ def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: s
     sizes = [WINDOW_WORDS, *sorted(r[0] for r in short)]  # at most three more
     windows = (asked.select("item_id", F.size("words").alias("n"), F.inline(_windows(F.col("item_text"), sizes)))
                .where(F.col("size") == F.least("n", F.lit(WINDOW_WORDS)))
-               .groupBy("item_id", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
-    needed = windows.groupBy("item_id").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
-    windows = windows.join(needed, "item_id")
+               .groupBy("item_id", "openings", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
+    needed = windows.groupBy("item_id", "openings").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
+    windows = windows.join(needed, ["item_id", "openings"])
 
     found = join_small(texts.select(F.col(key).alias("key"), F.inline(_windows(F.col(text), sizes))),
-                       windows, "hash")
-    runs = materialize(found.groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+                       windows, ["openings", "hash"])
+    runs = materialize(found.groupBy("key", "item_id", "openings", (F.col("at") - F.col("item_at")).alias("shift"))
                        .agg(F.collect_set("item_at").alias("places"), F.max("needed").alias("needed"),
                             F.max("item_size").alias("item_size"))
                        .withColumn("windows", F.size("places").cast("long")).where("windows >= needed").drop("needed"))
 
-    slots = (asked.select("item_id", F.posexplode(F.arrays_zip(
+    templates = [asked.withColumn("openings", F.lit(k)).withColumn("words", template_words(F.col("item_text"), k))
+                 for k in (False, True)]
+    slots = (templates[0].unionAll(templates[1]).select("item_id", "openings", F.posexplode(F.arrays_zip(
         F.col("words").alias("word"), plain_words(F.col("item_text")).alias("value"))).alias("at", "slot"))
-        .where(F.col("slot.word").isin(NUMBER, NAME, UNIT)).select("item_id", "at", "slot.value"))
-    filled = materialize(runs.join(slots, "item_id").where(F.exists(
+        .where(F.col("slot.word").isin(NUMBER, NAME, UNIT)).select("item_id", "openings", "at", "slot.value"))
+    filled = materialize(runs.join(slots, ["item_id", "openings"]).where(F.exists(
         "places", lambda first: F.col("at").between(first, first + F.col("item_size") - 1))).drop("places"))
     plain = join_small(texts.select(F.col(key).alias("key"), F.col(text).alias("text")),
                        filled.select("key").distinct(), "key", "left_semi")
     values = (filled.join(plain.select("key", plain_words(F.col("text")).alias("plain")), "key")
               .withColumn("place", F.col("at") + F.col("shift") + 1)
               .where("place between 1 and size(plain)")
-              .select("key", "item_id", "shift", "value", F.element_at("plain", F.col("place")).alias("other")))
-    clashes = (values.groupBy("key", "item_id", "shift", "value").agg(F.count_distinct("other").alias("n"))
-               .where("n > 1").select("key", "item_id", "shift").distinct())
-    return (runs.join(clashes, ["key", "item_id", "shift"], "left_anti")
+              .select("key", "item_id", "openings", "shift", "value", F.element_at("plain", F.col("place")).alias("other")))
+    clashes = (values.groupBy("key", "item_id", "openings", "shift", "value").agg(F.count_distinct("other").alias("n"))
+               .where("n > 1").select("key", "item_id", "openings", "shift").distinct())
+    return (runs.join(clashes, ["key", "item_id", "openings", "shift"], "left_anti")
             .groupBy("key", "item_id").agg(F.max("windows").alias("windows"))
             .withColumnRenamed("key", key))
 

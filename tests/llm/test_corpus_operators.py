@@ -265,6 +265,13 @@ def test_templates_find_parts_of_questions(spark):
     assert {r.doc_id for r in decontaminate.contamination(docs, items).collect()} == {1, 2}
 
 
+def test_templates_find_changed_names_that_begin_sentences(spark):
+    question = "{0} has 12 red apples. {1} has 5 green apples. {0} gives 3 apples to {1}. {1} eats 2 of them."
+    items = spark.createDataFrame([(1, question.format("Tom", "Anna"))], "item_id int, text string")
+    docs = spark.createDataFrame([(1, question.format("Omar", "Lucy"))], DOCS)
+    assert decontaminate.contamination(docs, items).count() == 1
+
+
 def test_archives_of_both_versions(spark):
     def archive(version, records):
         about = f"{version} 0 Test\nfields\n".encode()
