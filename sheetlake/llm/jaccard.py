@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.textbuf import Block, SpanHasher, runs, shingles, text_blocks
@@ -145,25 +145,32 @@ def _shared(one: pa.Array, other: pa.Array) -> pa.Array:
                      for a, b in zip(one.to_pylist(), other.to_pylist())], pa.int64())
 
 
-def _enough(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be alike by how many of their first n-grams are ``shared``.
+def _enough(shared: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` may be alike, by how many of their first n-grams they share.
 
     N-grams that two sets share are among the first ones of both, or among the rest of one.
     """
-    return pairs.where(F.expr(f"""100 * least(na, nb) >= {percent} * greatest(na, nb)
-        AND shared + ceil({percent} * greatest(na, nb) / 100) - 1 >= ceil({percent} * (na + nb) / {100 + percent})"""))
+    return F.expr(f"""100 * least({n}, {m}) >= {percent} * greatest({n}, {m})
+        AND {shared} + ceil({percent} * greatest({n}, {m}) / 100) - 1 >= ceil({percent} * ({n} + {m}) / {100 + percent})""")
 
 
 def _led(keys: DataFrame, percent: int) -> DataFrame:
-    """Each text with the one that leads most of the rare n-grams they share."""
-    leads = keys.groupBy("key").agg(F.min(F.struct("x", "n")).alias("lead"))
-    led = (keys.join(leads, "key").where("lead.x < x")
+    """Each text with the one that leads most of the rare n-grams they share.
+
+    An n-gram is led by the text that shares most of its rare n-grams with others: in a group of
+    edited copies, that is the least edited one, to which most of the others are alike.
+    """
+    weighed = keys.join(keys.groupBy("x").agg(F.count(F.lit(1)).alias("weight")), "x")
+    leads = weighed.groupBy("key").agg(F.max(F.struct("weight", "x", "n")).alias("lead"))
+    led = (keys.join(leads, "key").where("lead.x <> x")
            .groupBy("x", "n", "lead").agg(F.count(F.lit(1)).alias("times"))
            .groupBy("x", "n").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
-           .select(F.col("lead.x").alias("a"), F.col("x").alias("b"), F.col("lead.n").alias("na"), F.col("n").alias("nb")))
+           .select(F.least("lead.x", "x").alias("a"), F.greatest("lead.x", "x").alias("b"),
+                   F.expr("if(lead.x < x, lead.n, n)").alias("na"), F.expr("if(lead.x < x, n, lead.n)").alias("nb")).distinct())
     both = (keys.join(led, F.col("x") == F.col("b")).select("a", "b", "na", "nb", "key")
             .join(keys.select(F.col("x").alias("a"), "key"), ["a", "key"]))
-    return _enough(both.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared")), percent)
+    return (both.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
+            .where(_enough("shared", "na", "nb", percent)))
 
 
 def _between_groups(keys: DataFrame, groups: DataFrame, one_in: int, percent: int) -> DataFrame:
@@ -172,14 +179,14 @@ def _between_groups(keys: DataFrame, groups: DataFrame, one_in: int, percent: in
         "key", "x", "n", F.coalesce("component", "x").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
     left = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
+    left = left.join(left.groupBy("x").agg(F.count(F.lit(1)).alias("weight")), "x")
     chosen = left.where(F.pmod(F.xxhash64("x"), F.lit(one_in)) == 0).select(
-        "key", F.col("x").alias("y"), F.col("n").alias("m"), F.col("group").alias("other"))
+        "key", F.col("x").alias("y"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("weight").alias("most"))
     # Where both are chosen, the pair comes up once.
-    once = F.expr(f"x < y OR pmod(xxhash64(x), {one_in}) <> 0")
-    pairs = (left.join(chosen, "key").where(F.expr("group <> other") & once)
-             .groupBy(F.col("x").alias("a"), F.col("y").alias("b"), F.col("n").alias("na"), F.col("m").alias("nb"))
-             .agg(F.count(F.lit(1)).alias("shared")))
-    return _enough(pairs, percent)
+    once = F.expr(f"group <> other AND (x < y OR pmod(xxhash64(x), {one_in}) <> 0)")
+    return (left.join(chosen, "key").where(once & _enough("least(weight, most)", "n", "m", percent))
+            .groupBy(F.col("x").alias("a"), F.col("y").alias("b"), F.col("n").alias("na"), F.col("m").alias("nb"))
+            .agg(F.count(F.lit(1)).alias("shared")).where(_enough("shared", "na", "nb", percent)))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, texts: DataFrame, order: NgramOrder, size: int, percent: int) -> DataFrame:
