@@ -311,10 +311,7 @@ def scan_audit_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One inferred type per column of each convertible CSV."""
-    files = read_table(spark, root, "csv_files")
-    parsed = csvfiles.parsed_once(files)
-    return csvfiles.infer_types(csvfiles.read_csv_files(files, parsed),
-                                csvfiles.csv_columns(files, parsed))
+    return csvfiles.infer_types(csvfiles.parsed_once(read_table(spark, root, "csv_files")))
 
 
 MIRROR_PATHS_SQL = r"""

@@ -149,7 +149,7 @@ def test_ingest_report_and_parquet_round_trip(spark, scale):
     converted = {p for p, r in report.items() if r.status == "CONVERTED"}
     assert set(written) == converted
     types = {(r.path, r.column_name): r.data_type
-             for r in csvfiles.infer_types(csvfiles.read_csv_files(files)).collect()}
+             for r in csvfiles.infer_types(csvfiles.parsed_once(files)).collect()}
     long_rows = _brute_long(sf01)
     for path, w in written.items():
         table = pq.read_table(os.path.join(lake, w.dest))
@@ -401,3 +401,16 @@ def test_output_folders_are_addressed_as_spark_does(spark):
         assert output_root(spark, "/data/out") == "hdfs://names:8020/data/out"
     finally:
         conf.set("fs.defaultFS", before)
+
+
+def test_a_number_over_64_bits_makes_its_column_text_and_stops_no_other_file(spark, tmp_path):
+    number = "12345678901234567890"
+    # Over one batch of rows of small numbers before the large one.
+    long = "id,n\n" + "".join(f"{i},{i}\n" for i in range(5000)) + f"5000,{number}\n"
+    files = spark.createDataFrame([("processed/a.csv", long), ("processed/b.csv", "n,x\n7,NA\n")], "path string, content string")
+    written = {r.path: r.rows for r in csvfiles.write_parquet_files(files, str(tmp_path)).collect()}
+    assert written == {"processed/a.csv": 5001, "processed/b.csv": 1}
+    back = spark.read.parquet(str(tmp_path / "curated-parquet" / "a.parquet"))
+    assert dict(back.dtypes) == {"id": "bigint", "n": "string"}
+    assert {r.n for r in back.collect()} == {str(i) for i in range(5000)} | {number}
+    assert spark.read.parquet(str(tmp_path / "curated-parquet" / "b.parquet")).first().asDict() == {"n": 7, "x": None}
