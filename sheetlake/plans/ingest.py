@@ -15,6 +15,8 @@ from sheetlake.operators import csvfiles, ingest, quality, sheets, trends, workb
 from sheetlake.operators.joins import join_small, materialize
 from sheetlake.sources import snapshots as store
 from sheetlake.functions.text import csv_record
+from sheetlake.operators.sheets import header_names
+from sheetlake.sources.catalogtables import register_table, unique_table_names, use_database
 from sheetlake.sources.files import file_status, write_text_targets
 from sheetlake.sources.refresh import refresh_day
 from sheetlake.session import run_dir
@@ -376,6 +378,47 @@ def workbook_to_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def uploads_to_tables(spark: SparkSession, root: str, lake: str | None = None,
+                      database: str | None = None) -> DataFrame:
+    """Every uploaded workbook as typed tables, one for each sheet, readable by name.
+
+    Sheets are also written as CSV files. Unreadable workbooks and sheets whose place another
+    one took are reported. A run over the same ``lake`` folder and ``database`` replaces the tables
+    of an earlier one; without them, each run has its own. Returns the columns of all tables.
+    """
+    lake = lake or run_dir(spark, "uploads_to_tables")
+    # What a run reads back itself is its own; only files that readers use are replaced.
+    work = run_dir(spark, "uploads_to_tables_work")
+    files = read_table(spark, root, "workbook_files")
+    decoded = workbooks.stage_decoded(files, f"{work}/decoded")
+    workbooks.unreadable_workbooks(files, decoded).write.json(f"{work}/unreadable")
+    kept, routes = workbooks.routed_sheets(decoded)
+    routes = materialize(routes)
+    routes.where("NOT wins").select("path", "sheet", "target").write.json(f"{work}/replaced")
+    rows = materialize(workbooks.workbook_sheets_to_csv(files, routed=(kept, routes)))
+    records = rows.select(F.concat(F.lit("processed/"), "target").alias("target"), "row_index",
+                          csv_record(F.col("cells")).alias("record"))
+    write_text_targets(records, lake).write.parquet(f"{work}/written_csv")
+
+    heads = rows.where("row_index = 0").select(F.col("target").alias("path"), F.col("cells").alias("header"))
+    layout = header_names(heads, ["path"]).groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("c")).select("path", F.col("c.column_name").alias("columns"))
+    data = rows.where("row_index > 0").select(F.col("target").alias("path"), F.col("row_index").alias("row_number"), "cells")
+    types = materialize(csvfiles.column_types(data, layout))
+    dest = F.concat(F.lit("curated-parquet/"), F.regexp_replace("path", r"\.csv$", ".parquet"))
+    csvfiles.write_tables(data, csvfiles.table_plans(types, dest), lake).write.parquet(f"{work}/written_tables")
+    written = spark.read.parquet(f"{work}/written_tables").where("dest IS NOT NULL")
+
+    database = database or store.safe_table_name("uploads_" + lake.rsplit("/", 1)[-1])
+    use_database(spark, database)
+    plans = unique_table_names(csvfiles.table_plans(types, dest).join(written.select("path"), "path"), "path")
+    for table in plans.select("table", "columns", "types", "dest").toLocalIterator():
+        register_table(spark, f"{store.quote(database)}.{store.quote(table['table'])}",
+                       list(zip(table["columns"], table["types"])), f"{lake}/{table['dest']}")
+    return types.join(written, "path").select(F.col("dest").alias("table_path"), "position", "column_name", "data_type",
+                                              "rows", "non_missing")
+
+
 INCREMENTAL_INGEST_SQL = """
 WITH c AS (SELECT path, modification_time, length FROM workbook_files
            UNION ALL SELECT path, modification_time, length FROM csv_files)
