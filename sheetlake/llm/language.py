@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.folds import held_out
+from sheetlake.llm.ordered import short_batches
 from sheetlake.llm.textbuf import Block, sums, text_blocks
 
 UNDETERMINED = "und"
@@ -73,7 +74,7 @@ def _sample(labelled: DataFrame, text: str, lang: str, key: str, rows: int) -> D
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()  # a row per language
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return labelled.limit(0)
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, rows / r["count"]))])
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
     return labelled.where(draw < share[F.col(lang)]).limit(2 * rows * len(sizes))
@@ -133,12 +134,15 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
 
     A fifth of the sample is kept from training to calibrate the scores and to set the
     threshold under which a text is rejected: the lowest at which at most ``max_error`` of
-    the accepted texts are wrong. Rows with a null text or label are not used.
+    the accepted texts are wrong. Rows with a null text or label are not used. Without any
+    labelled text, the model knows no language and accepts every text as undetermined.
     """
     counts = F.arrow_udf(_counts, "binary")
     sample = [(r[0], np.frombuffer(r[1], np.uint32).reshape(2, -1)) for r in
               _sample(labelled, text, lang, key, rows_per_language)
               .select(F.col(lang), counts(F.lower(F.col(text)))).collect()]
+    if not sample:
+        return LanguageModel([], np.zeros((BUCKETS + 1, 1), np.float32), np.zeros(0), 0.0)
     sample.sort(key=lambda r: (r[0], r[1].tobytes()))
     languages = sorted({r[0] for r in sample})
     order = np.random.default_rng(seed).permutation(len(sample))
@@ -160,6 +164,9 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
 
     A null text, or one without any letter, is ``und`` with score 0 and not accepted.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("accepted"))
+
     def predict(texts: pa.Array) -> pa.Array:
         best, score = [], []
         for block in text_blocks(texts):
@@ -188,5 +195,6 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the model knows, learned from their own labels."""
+    """Documents in a language that the model knows, learned from their own labels; all, without labels."""
+    short_batches(spark)
     return docs.where(predict_language(train_language_model(docs), F.col("text"))["accepted"])

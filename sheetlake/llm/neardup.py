@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.alignment import band_distance
+from sheetlake.llm.ordered import short_batches
 from sheetlake.llm.textbuf import mix, shingles, text_blocks, words
 from sheetlake.operators.components import connected_components
 from sheetlake.operators.joins import join_small, materialize
@@ -267,7 +268,19 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group of near-duplicates.
+
+    Documents without an id are told apart by their text, and one of each repeated row is kept.
+    """
+    short_batches(spark)
+    own = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("own_key")
+    keyed = docs.select("*", own)
+    firsts = (near_duplicates(docs.select(own, "text"), key="own_key").where("own_key = group_id")
+              .groupBy("own_key").agg(F.count(F.lit(1)).alias("times")))
+    firsts = materialize(firsts)
+    kept = keyed.join(firsts.select("own_key"), "own_key", "left_semi")
+    repeated = firsts.where("times > 1").select("own_key")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "own_key", "left_anti")
+        kept = once.unionByName(kept.join(repeated, "own_key", "left_semi").dropDuplicates(["own_key", "text"]))
+    return kept.select(*docs.columns)

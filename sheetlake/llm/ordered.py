@@ -11,6 +11,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of at most ``rows``, from now on in this session.
+
+    Spark's own 10,000 whole documents, held once by Spark and again by each Python worker,
+    are a good part of a small executor's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = int(spark.conf.get(name))
+    if not 0 < given <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def key_bounds(rows: DataFrame, key: str, parts: int) -> np.ndarray:
     """Up to ``parts - 1`` rising whole-number keys that divide the rows about evenly.
 

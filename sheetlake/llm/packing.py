@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlake.llm.ordered import short_batches
 from sheetlake.llm.textbuf import text_blocks
 from sheetlake.llm.tokenize import WordEncoder
 
@@ -159,6 +160,7 @@ def pack_texts(spark: SparkSession, docs: DataFrame, root: str,
 
     Without a path, the tokenizer is ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
     """
+    short_batches(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(docs, token_counts(path, spark)(F.col("text")))
 

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.llm.folds import held_out
+from sheetlake.llm.ordered import short_batches
 from sheetlake.llm.textbuf import WORD_BYTES, Block, SpanHasher, runs, text_blocks
 
 STEMS = (4, 5, 6, 7)
 FACTORS = 8
 # Labelled texts learned from, at most, of each of the two labels.
 ROWS_PER_LABEL = 2000
-# Terms that the machine keeps: those that tell the labels apart best.
+# Terms that the machine keeps: those that tell the labels apart best, then the most common.
 MAX_TERMS = 2000
 REJECT_FROM = 0.7
 
@@ -64,8 +65,11 @@ def _term_sets(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def _informative(sets: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
-    """Terms in at least 3 texts whose share differs most between the labels, in error units."""
+def _chosen_terms(sets: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
+    """Terms whose share differs most between the labels, over 3 error units, then the most common.
+
+    A common term that is as frequent in either label may still matter together with another.
+    """
     terms, at = np.unique(np.concatenate([*sets, np.zeros(0, np.uint32)]), return_inverse=True)
     label = np.repeat(labels, [len(s) for s in sets])
     one, both = np.bincount(at, label, len(terms)), np.bincount(at, minlength=len(terms))
@@ -73,7 +77,8 @@ def _informative(sets: list[np.ndarray], labels: np.ndarray, most: int) -> np.nd
     expected = both * n1 / n
     spread = np.sqrt(expected * (1 - n1 / n) * np.maximum(1 - both / n, 1 / n)) + 1e-9
     strength = np.where(both >= 3, np.abs(one - expected) / spread, 0)
-    return np.sort(terms[np.argsort(-strength, kind="stable")[:most]][:int((strength > 3).sum())])
+    order = np.lexsort((terms, -both, -np.where(strength > 3, strength, 0)))
+    return np.sort(terms[order[:most]][both[order[:most]] >= 3])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, epochs: int,
@@ -108,6 +113,7 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, text: str = "text"
 
     ``labels`` has 0 or 1 for some keys of ``texts``; null labels and texts are not used.
     Scores are probabilities for texts of which about as many are toxic as in that sample.
+    Without any labelled text, every score is one half.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("y"))
     draw = F.xxhash64(F.col(key), F.lit("toxicity sample"))
@@ -118,10 +124,10 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, text: str = "text"
             .join(F.broadcast(clean.unionAll(toxic)), key)  # at most 2 * rows_per_label keys
             .select(key, "y", sets(F.lower(F.col(text))).alias("terms")).collect())
     if not rows:
-        raise ValueError("no labelled texts to learn toxicity from")
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, FACTORS)), 0.0)
     rows.sort(key=lambda r: (r[key], r["terms"]))
     found, y = [np.frombuffer(r["terms"], np.uint32) for r in rows], np.array([r["y"] for r in rows])
-    terms = _informative(found, y, max_terms)
+    terms = _chosen_terms(found, y, max_terms)
     x = np.zeros((len(rows), len(terms)), np.float32)
     for i, s in enumerate(found):
         x[i, np.isin(terms, s)] = 1
@@ -163,6 +169,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the model, learned from the table of labels, does not call toxic."""
+    """Documents that the model, learned from the table of labels, does not call toxic; all, without labels."""
+    short_batches(spark)
     model = train_toxicity_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(toxicity_score(model, F.col("text")) < REJECT_FROM)
