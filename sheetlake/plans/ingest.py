@@ -19,6 +19,7 @@ from sheetlake.operators.sheets import header_names
 from sheetlake.sources.catalogtables import register_table, unique_table_names, use_database
 from sheetlake.sources.files import file_status, write_text_targets
 from sheetlake.sources.refresh import refresh_day
+from sheetlake.sources.runs import catch_up, scheduled
 from sheetlake.session import run_dir
 from sheetlake.tables import ROSTER_COLUMNS, SCHEMAS, read_table
 
@@ -257,6 +258,18 @@ def rebuild_snapshots(spark: SparkSession, root: str,
     return _store_days(spark, lake, days)
 
 
+def catch_up_runs(spark: SparkSession, root: str, lake: str | None = None,
+                  between: tuple[str, str] = ("2026-05-18", "2026-07-03"),
+                  times: tuple[str, ...] = ("00:30", "06:30", "12:30")) -> DataFrame:
+    """Every scheduled ingest run that is due, each as if it had started on time; the log of all runs.
+
+    With the same ``lake`` folder, a call goes on after the last finished run of an earlier one.
+    """
+    lake = lake or run_dir(spark, "catch_up_runs")
+    table = store.safe_table_name("roster_" + lake.rsplit("/", 1)[-1])
+    return catch_up(read_table(spark, root, "workbook_versions"), scheduled(*between, times), lake, table)
+
+
 PUBLISH_CHECKED_SNAPSHOTS_SQL = """
 WITH RECURSIVE d AS (
   SELECT year, month, day, count(*) AS n, row_number() OVER (ORDER BY year, month, day) AS i
