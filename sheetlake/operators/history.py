@@ -247,3 +247,26 @@ def service_changes(services: DataFrame) -> DataFrame:
     return both.join(days, "_i").select(
         *DAY_COLUMNS, "category", "service_name",
         F.when(F.col("_now") == 1, F.lit("ADDED")).otherwise(F.lit("REMOVED")).alias("change"))
+
+
+def skills_lost_with_leavers(roster: DataFrame) -> DataFrame:
+    """Skills that nobody on a sheet holds any more since a holder left, and when it had them again.
+
+    ``leavers`` counts those who held the skill on the sheet's previous delivered day and have no
+    row on ``lost_on``. A skill that all its holders dropped while they stayed is not listed.
+    """
+    dated = roster.select(*MEMBER_KEY, "skill_set", snapshot_date().alias("date"))
+    # A sheet's delivered days in order: a few rows for each sheet.
+    days = dated.select(*SHEET_KEY, "date").distinct().withColumn(
+        "next", F.lead("date").over(Window.partitionBy(*SHEET_KEY).orderBy("date")))
+    days = materialize(days)
+    present = dated.where(F.col("s_no").isNotNull())
+    held = materialize(present.select(*MEMBER_KEY, "date", F.explode(skill_tokens(F.col("skill_set"))).alias("token")).distinct())
+    key = [*SHEET_KEY, "token"]
+    known = materialize(held.select(*key, "date").distinct())
+    following = known.withColumn("again", F.lead("date").over(Window.partitionBy(*key).orderBy("date")))
+    lost = following.join(days, [*SHEET_KEY, "date"]).where("next IS NOT NULL AND (again IS NULL OR again > next)")
+    holders = held.join(lost, [*key, "date"]).select(*key, F.col("next").alias("lost_on"), "again", "s_no")
+    there = present.select(*MEMBER_KEY, F.col("date").alias("lost_on")).distinct()
+    return (holders.join(there, [*MEMBER_KEY, "lost_on"], "left_anti").groupBy(*key, "lost_on")
+            .agg(F.count(F.lit(1)).alias("leavers"), F.first("again").alias("regained_on")))

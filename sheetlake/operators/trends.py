@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions.dates import on_day, snapshot_date
 from sheetlake.functions.numbers import pct_half_up
 from sheetlake.functions.text import blank_to_null
-from sheetlake.operators.joins import join_small
+from sheetlake.operators.joins import join_small, materialize
 from sheetlake.operators.snapshots import keyed, latest_day_per_sheet
 from sheetlake.tables import DAY_COLUMNS, MEMBER_KEY, SHEET_KEY
 
@@ -231,3 +231,28 @@ def size_gate(roster: DataFrame, released: list[str] | None = None) -> DataFrame
                         F.concat(state["days"], F.array(row)).alias("days"))
 
     return days.select(F.inline(F.aggregate("_d", start, judge, lambda state: state["days"])))
+
+
+def explain_count_changes(roster: DataFrame) -> DataFrame:
+    """Each day's change in keyed rows since the previous snapshot, split into its causes.
+
+    Sheets delivered on one of the two days only, members who joined or left the others, and
+    rows repeated for a member. The parts add up to ``change``.
+    """
+    # One row per member and day; which days follow each other is known from a row per day.
+    members = roster.where(F.col("s_no").isNotNull()).groupBy(*MEMBER_KEY, *DAY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    members = materialize(members)
+    days = members.select(*DAY_COLUMNS).distinct().withColumn("i", F.row_number().over(Window.orderBy(*DAY_COLUMNS)))
+    days = materialize(days)
+    numbered = members.join(F.broadcast(days), DAY_COLUMNS).select(*MEMBER_KEY, "i", "n")
+    # A day's members count for that day (now) and for the next one (before).
+    both = (numbered.withColumn("now", F.lit(1)).unionByName(numbered.select(*MEMBER_KEY, (F.col("i") + 1).alias("i"), "n", F.lit(0).alias("now")))
+            .groupBy(*MEMBER_KEY, "i").agg(F.sum(F.expr("if(now = 1, n, 0)")).alias("now"), F.sum(F.expr("if(now = 0, n, 0)")).alias("before")))
+    sheets = both.groupBy(*SHEET_KEY, "i").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"),
+        F.count_if(F.expr("before = 0")).alias("joined"), F.count_if(F.expr("now = 0")).alias("left"))
+    parts = {"change": "now - before", "sheets_missing": "if(now = 0, -before, 0)", "sheets_added": "if(before = 0, now, 0)",
+             "members_joined": "if(now > 0 AND before > 0, joined, 0)", "members_left": "if(now > 0 AND before > 0, -left, 0)",
+             "repeats": "if(now > 0 AND before > 0, now - before - joined + left, 0)"}
+    totals = sheets.groupBy("i").agg(*[F.sum(F.expr(e)).cast("long").alias(c) for c, e in parts.items()])
+    return days.where("i > 1").join(totals, "i").select(*DAY_COLUMNS, *parts)

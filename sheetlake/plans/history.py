@@ -144,3 +144,28 @@ FROM (SELECT * FROM a UNION ALL SELECT * FROM r) u JOIN ix ON u.i = ix.i WHERE u
 def service_changes(spark: SparkSession, root: str) -> DataFrame:
     """Services added to or removed from the catalog between consecutive upload days."""
     return history.service_changes(read_table(spark, root, "service_catalog"))
+
+
+SKILLS_LOST_WITH_LEAVERS_SQL = """
+WITH r AS (SELECT source, sheet, s_no, skill_set, make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS d
+           FROM team_roster),
+days AS (SELECT source, sheet, d, lag(d) OVER (PARTITION BY source, sheet ORDER BY d) AS p
+         FROM (SELECT DISTINCT source, sheet, d FROM r)),
+h AS (SELECT DISTINCT source, sheet, s_no, d, token FROM (
+        SELECT source, sheet, s_no, d, lower(trim(t, ' ' || chr(9) || chr(13) || chr(10))) AS token
+        FROM r, unnest(regexp_split_to_array(replace(skill_set, '"', ''), '[,|;]')) AS u(t) WHERE s_no IS NOT NULL)
+      WHERE token <> ''),
+gone AS (SELECT h.source, h.sheet, h.token, days.d AS lost_on, count(*) AS leavers
+         FROM h JOIN days ON h.source = days.source AND h.sheet = days.sheet AND h.d = days.p
+         WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.source = h.source AND r.sheet = h.sheet AND r.s_no = h.s_no AND r.d = days.d)
+         GROUP BY ALL)
+SELECT source, sheet, token, lost_on, leavers,
+       (SELECT min(h.d) FROM h WHERE h.source = g.source AND h.sheet = g.sheet AND h.token = g.token AND h.d > g.lost_on) AS regained_on
+FROM gone g
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.source = g.source AND h.sheet = g.sheet AND h.token = g.token AND h.d = g.lost_on)
+"""
+
+
+def skills_lost_with_leavers(spark: SparkSession, root: str) -> DataFrame:
+    """The skills that each team lost with people who left, and when it had them again."""
+    return history.skills_lost_with_leavers(read_table(spark, root, "team_roster"))

@@ -444,3 +444,33 @@ FROM s JOIN ix ON s.i = ix.i, n
 def sheet_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Which team sheets are current, late or stale against the lake's snapshot days."""
     return trends.sheet_freshness(_roster(spark, root))
+
+
+EXPLAIN_COUNT_CHANGES_SQL = """
+WITH k AS (SELECT *, concat_ws('-', year, month, day) AS d FROM team_roster WHERE s_no IS NOT NULL),
+days AS (SELECT *, lag(d) OVER (ORDER BY d) AS p FROM (SELECT DISTINCT year, month, day, d FROM k)),
+m AS (SELECT source, sheet, s_no, d, count(*) AS n FROM k GROUP BY ALL),
+s AS (SELECT source, sheet, d, sum(n) AS n, count(*) AS members FROM m GROUP BY ALL),
+stay AS (SELECT a.source, a.sheet, a.d, count(*) AS n
+         FROM m a JOIN days ON a.d = days.d JOIN m b ON b.d = days.p AND a.source = b.source AND a.sheet = b.sheet AND a.s_no = b.s_no
+         GROUP BY ALL),
+x AS (SELECT year, month, day, coalesce(a.n, 0) AS now, coalesce(b.n, 0) AS before, coalesce(a.members, 0) AS members,
+             coalesce(b.members, 0) AS earlier, coalesce(stay.n, 0) AS stayed
+      FROM days CROSS JOIN (SELECT DISTINCT source, sheet FROM k) g
+      LEFT JOIN s a ON a.source = g.source AND a.sheet = g.sheet AND a.d = days.d
+      LEFT JOIN s b ON b.source = g.source AND b.sheet = g.sheet AND b.d = days.p
+      LEFT JOIN stay ON stay.source = g.source AND stay.sheet = g.sheet AND stay.d = days.d
+      WHERE days.p IS NOT NULL)
+SELECT year, month, day, CAST(sum(now - before) AS BIGINT) AS change,
+       CAST(sum(CASE WHEN now = 0 THEN -before ELSE 0 END) AS BIGINT) AS sheets_missing,
+       CAST(sum(CASE WHEN before = 0 THEN now ELSE 0 END) AS BIGINT) AS sheets_added,
+       CAST(sum(CASE WHEN now > 0 AND before > 0 THEN members - stayed ELSE 0 END) AS BIGINT) AS members_joined,
+       CAST(sum(CASE WHEN now > 0 AND before > 0 THEN stayed - earlier ELSE 0 END) AS BIGINT) AS members_left,
+       CAST(sum(CASE WHEN now > 0 AND before > 0 THEN (now - members) - (before - earlier) ELSE 0 END) AS BIGINT) AS repeats
+FROM x GROUP BY year, month, day
+"""
+
+
+def explain_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Why each day's roster is larger or smaller than the previous one."""
+    return trends.explain_count_changes(read_table(spark, root, "team_roster"))

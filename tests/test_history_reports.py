@@ -13,6 +13,7 @@ CASES = [
     (h.member_history_scd2, h.MEMBER_HISTORY_SCD2_SQL),
     (h.member_current_state, h.MEMBER_CURRENT_STATE_SQL),
     (h.skill_changes, h.SKILL_CHANGES_SQL),
+    (h.skills_lost_with_leavers, h.SKILLS_LOST_WITH_LEAVERS_SQL),
     (h.parse_join_dates, h.PARSE_JOIN_DATES_SQL),
     (h.service_changes, h.SERVICE_CHANGES_SQL),
 ]

@@ -36,6 +36,7 @@ CASES = [
     (r.scan_snapshots, r.SCAN_SNAPSHOTS_SQL),
     (r.team_skill_matrix, r.TEAM_SKILL_MATRIX_SQL),
     (r.sheet_freshness, r.SHEET_FRESHNESS_SQL),
+    (r.explain_count_changes, r.EXPLAIN_COUNT_CHANGES_SQL),
 ]
 
 
