@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlake.functions.text import skill_tokens, top_token_list
-from sheetlake.operators.joins import BROADCAST_MAX_ROWS, fits, join_small
+from sheetlake.operators.joins import BROADCAST_MAX_ROWS, join_small, measured_small
 from sheetlake.operators.snapshots import keyed, latest_day_per_sheet, month_rows
 from sheetlake.tables import DAY_COLUMNS, SHEET_KEY
 
@@ -55,7 +55,7 @@ def keyword_join(roster: DataFrame, services: DataFrame, year: str = "2026", mon
                      keyword_mask(F.col("service_name"), keywords).alias("_rm"))
              .where(F.col("_rm") > 0)
              .withColumn("_kw", _explode_bits("_rm", keywords)))
-    if fits(right, max_broadcast_rows):
+    if measured_small(right, max_broadcast_rows):
         pairs = left.join(F.broadcast(right), "_kw")
     else:
         left = left.withColumn("_salt", F.pmod(F.xxhash64("team_member", "domain", "_lm"),
@@ -214,7 +214,7 @@ def coverage_gaps(services: DataFrame, roster: DataFrame, year: str = "2026", mo
     covered = names_found_in_texts(texts, svc.select(F.col("_name").alias("name")),
                                    like=not literal)
     covered = covered.select(F.col("name").alias("_name"), F.lit(True).alias("_hit"))
-    flagged = svc.join(F.broadcast(covered) if fits(covered) else covered, "_name", "left")
+    flagged = join_small(svc, covered, "_name", "left")
     return flagged.select("category", "service_name",
                           F.when(F.col("_hit"), F.lit("COVERED")).otherwise(F.lit("GAP"))
                           .alias("coverage_status"))

@@ -83,12 +83,17 @@ def processed_at_for_day(hour: int = 0, minute: int = 30):
 def build_manifest(roster: DataFrame, processed_at=None) -> DataFrame:
     """Total, valid, rejected and duplicate counts per source, sheet and day.
 
-    Rows are first reduced to distinct rows with their multiplicity (partial
+    Rows are first reduced to distinct ones with their multiplicity (partial
     aggregation on the map side), then counted per sheet and day, so no group is
-    ever materialized. ``total = valid + rejected + duplicates`` holds by design.
+    ever materialized. Only a 256-bit digest of a row's own values is shuffled, not its
+    texts. ``total = valid + rejected + duplicates`` holds by design.
     """
-    validated = roster.select(*ROSTER_COLUMNS, is_valid().alias("valid"))
-    distinct = validated.groupBy(*ROSTER_COLUMNS, "valid").agg(F.count(F.lit(1)).alias("_n"))
+    key = [*SHEET_KEY, *DAY_COLUMNS]
+    # JSON leaves NULL values out, which tells them apart from empty texts.
+    values = F.to_json(F.struct(*[c for c in ROSTER_COLUMNS if c not in key]), {"ignoreNullFields": "true"})
+    validated = roster.select(*key, is_valid().alias("valid"),
+                              F.unhex(F.sha2(values.cast("binary"), 256)).alias("_digest"))
+    distinct = validated.groupBy(*key, "_digest", "valid").agg(F.count(F.lit(1)).alias("_n"))
     counts = distinct.groupBy(*SHEET_KEY, *DAY_COLUMNS).agg(
         F.sum("_n").alias("total_rows"),
         F.sum(F.when(~F.col("valid"), F.col("_n")).otherwise(F.lit(0))).alias("rejected_rows"),
