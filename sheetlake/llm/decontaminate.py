@@ -4,8 +4,9 @@ Numbers, names and units of measure become typed placeholders in documents and b
 items alike. Windows of the resulting templates are hashed and joined. An item counts as
 leaked where enough of its windows stand in a document at one distance, and where its slots
 in those windows are filled consistently: what the item says in two places, the document
-does too. A name that begins a sentence looks like any other word there, so there are two
-templates: one with such words as they are, and one with a placeholder for each of them.
+does too. Names can only be told by their capitals, so there are two templates: one in which
+they are plain lower-case words, which finds copies in any case, and one with a placeholder for
+each run of capitalised words, which finds questions about someone else.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from sheetlake.operators.joins import join_small, materialize
 WINDOW_WORDS = 8
 # Windows of an item that must follow each other; an item with fewer must occur as a whole.
 MIN_WINDOWS = 6
-# Shorter items occur by chance and are not searched for.
+# Shorter items occur by chance inside texts; only a text that is nothing else holds one.
 MIN_ITEM_WORDS = 5
 
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile", "miles", "mg", "g", "kg",
@@ -27,86 +28,100 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile
          "month", "months", "year", "years", "percent", "dollar", "dollars", "euro", "euros", "cents",
          "meter", "meters", "metres", "degrees"]
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
+CAPITALISED = r"(?<!\p{L})\p{Lu}\p{Ll}++(?!\p{L})"
+NAMES = rf"{CAPITALISED}(?: {CAPITALISED})*+"
 
 
 def _joined_decimals(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "_")
 
 
-def template_words(text: Column, openings: bool = False) -> Column:
-    """Lower-case words, with placeholders for numbers, names and the units after numbers.
+def template_words(text: Column, names: bool = False) -> Column:
+    """Lower-case words, with placeholders for numbers and the units after numbers.
 
-    A name is a capitalised word inside a sentence: one after a small letter or a comma. With
-    ``openings``, it is any capitalised word.
+    With ``names``, each run of capitalised words is one placeholder too.
     """
-    before = r"(?<!\p{L}\p{Lu})" if openings else r"(?<=[\p{Ll},] \p{Lu})"
-    named = F.regexp_replace(_joined_decimals(text), rf"\p{{Lu}}{before}\p{{Ll}}++(?!\p{{L}})", NAME)
-    numbered = F.regexp_replace(F.lower(named), r"\d[\d_]*", f" {NUMBER} ")
+    joined = _joined_decimals(text)
+    numbered = F.regexp_replace(F.lower(F.regexp_replace(joined, NAMES, NAME) if names else joined),
+                                r"\d[\d_]*", f" {NUMBER} ")
     measured = F.regexp_replace(numbered, f"(?<={NUMBER} {{1,2}})(?:{'|'.join(UNITS)})(?![\\p{{L}}])", UNIT)
     return F.filter(F.split(measured, rf"[^\p{{L}}{NUMBER}-{UNIT}]+"), lambda w: w != "")
 
 
-def plain_words(text: Column) -> Column:
-    """The same words as :func:`template_words`, each as it stands in the text."""
-    spaced = F.regexp_replace(F.lower(_joined_decimals(text)), r"\d[\d_]*", " $0 ")
+def plain_words(text: Column, names: bool = False) -> Column:
+    """The same words as :func:`template_words`, each as it stands in the text; of a name, its first word."""
+    joined = _joined_decimals(text)
+    if names:
+        joined = F.regexp_replace(joined, rf"({CAPITALISED})(?: {CAPITALISED})++", "$1")
+    spaced = F.regexp_replace(F.lower(joined), r"\d[\d_]*", " $0 ")
     return F.filter(F.split(spaced, r"[^\p{L}\d_]+"), lambda w: w.rlike(r"[^_]"))
 
 
 def _windows(text: Column, sizes: list[int]) -> Column:
-    """Hashes of all windows of a text's templates: ``openings``, ``size``, ``at`` (from 0) and ``hash``.
+    """Hashes of all windows of a text's templates: ``names``, ``size``, ``at`` (from 0) and ``hash``.
 
-    The words are bound by an outer function, or they would be found anew for each window.
+    A text under five words is one window of its plain words. Windows under eight words are hashed
+    without placeholders for names, as little else would be left of them. The words are bound by an
+    outer function, or they would be found anew for each window.
     """
-    def hashed(words: Column, openings: Column, size: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
-            openings.alias("openings"), F.lit(size).alias("size"), (i - 1).alias("at"),
-            F.xxhash64(F.slice(words, i, size)).alias("hash")))
+    def window(names: Column, size: Column, at: Column, words: Column) -> Column:
+        return F.struct(names.alias("names"), size.alias("size"), at.alias("at"), F.xxhash64(words).alias("hash"))
 
-    return F.flatten(F.flatten(F.transform(F.array(template_words(text), template_words(text, True)), lambda words, k: F.array(
-        *[F.when(F.size(words) >= size, hashed(words, k == 1, size)).otherwise(F.array()) for size in sizes]))))
+    def hashed(words: Column, names: Column, size: int) -> Column:
+        fits = F.size(words) >= size if size == WINDOW_WORDS else (F.size(words) >= size) & ~names
+        return F.when(fits, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: window(
+            names, F.lit(size), i - 1, F.slice(words, i, size)))).otherwise(F.array())
+
+    templates = F.array(template_words(text), template_words(text, True))
+    whole = F.array(F.array(window(F.lit(False), F.size(plain_words(text)), F.lit(0), plain_words(text))))
+    return F.flatten(F.flatten(F.transform(templates, lambda words, k: F.when(
+        F.size(words) >= MIN_ITEM_WORDS, F.array(*[hashed(words, k == 1, size) for size in sizes]))
+        .when((k == 0) & (F.size(words) > 0), whole).otherwise(F.array()))))
 
 
 def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
                   item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """Which texts hold which benchmark items: ``key``, ``item_id`` and ``windows`` found.
 
-    One row per pair. Texts and items that are null or under five words give no rows; rows
-    with a repeated key count as one text.
+    One row per pair. Texts and items that are null or without words give no rows, and an item under
+    five words is found only in a text of just these words. Rows with a repeated key count as one text.
     """
     asked = materialize(items.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("item_text"))
                         .withColumn("words", template_words(F.col("item_text")))
-                        .where(F.size("words") >= MIN_ITEM_WORDS))
-    short = asked.select(F.size("words")).where(F.size("words") < WINDOW_WORDS).distinct().collect()
+                        .where(F.size("words") > 0))
+    short = asked.select(F.size("words")).where(F.size("words").between(MIN_ITEM_WORDS, WINDOW_WORDS - 1)).distinct().collect()
     sizes = [WINDOW_WORDS, *sorted(r[0] for r in short)]  # at most three more
     windows = (asked.select("item_id", F.size("words").alias("n"), F.inline(_windows(F.col("item_text"), sizes)))
                .where(F.col("size") == F.least("n", F.lit(WINDOW_WORDS)))
-               .groupBy("item_id", "openings", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
-    needed = windows.groupBy("item_id", "openings").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
-    windows = windows.join(needed, ["item_id", "openings"])
+               .groupBy("item_id", "names", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
+    needed = windows.groupBy("item_id", "names").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
+    windows = windows.join(needed, ["item_id", "names"])
 
     found = join_small(texts.select(F.col(key).alias("key"), F.inline(_windows(F.col(text), sizes))),
-                       windows, ["openings", "hash"])
-    runs = materialize(found.groupBy("key", "item_id", "openings", (F.col("at") - F.col("item_at")).alias("shift"))
+                       windows, ["names", "hash"])
+    runs = materialize(found.groupBy("key", "item_id", "names", (F.col("at") - F.col("item_at")).alias("shift"))
                        .agg(F.collect_set("item_at").alias("places"), F.max("needed").alias("needed"),
                             F.max("item_size").alias("item_size"))
                        .withColumn("windows", F.size("places").cast("long")).where("windows >= needed").drop("needed"))
 
-    templates = [asked.withColumn("openings", F.lit(k)).withColumn("words", template_words(F.col("item_text"), k))
-                 for k in (False, True)]
-    slots = (templates[0].unionAll(templates[1]).select("item_id", "openings", F.posexplode(F.arrays_zip(
-        F.col("words").alias("word"), plain_words(F.col("item_text")).alias("value"))).alias("at", "slot"))
-        .where(F.col("slot.word").isin(NUMBER, NAME, UNIT)).select("item_id", "openings", "at", "slot.value"))
-    filled = materialize(runs.join(slots, ["item_id", "openings"]).where(F.exists(
+    templates = [asked.select("item_id", F.lit(k).alias("names"), F.posexplode(F.arrays_zip(
+        template_words(F.col("item_text"), k).alias("word"), plain_words(F.col("item_text"), k).alias("value"))).alias("at", "slot"))
+        for k in (False, True)]
+    slots = (templates[0].unionAll(templates[1])
+        .where(F.col("slot.word").isin(NUMBER, NAME, UNIT)).select("item_id", "names", "at", "slot.value"))
+    filled = materialize(runs.join(slots, ["item_id", "names"]).where(F.exists(
         "places", lambda first: F.col("at").between(first, first + F.col("item_size") - 1))).drop("places"))
     plain = join_small(texts.select(F.col(key).alias("key"), F.col(text).alias("text")),
                        filled.select("key").distinct(), "key", "left_semi")
-    values = (filled.join(plain.select("key", plain_words(F.col("text")).alias("plain")), "key")
+    both = F.array(F.struct(F.lit(False).alias("names"), plain_words(F.col("text")).alias("plain")),
+                   F.struct(F.lit(True).alias("names"), plain_words(F.col("text"), True).alias("plain")))
+    values = (filled.join(plain.select("key", F.inline(both)), ["key", "names"])
               .withColumn("place", F.col("at") + F.col("shift") + 1)
               .where("place between 1 and size(plain)")
-              .select("key", "item_id", "openings", "shift", "value", F.element_at("plain", F.col("place")).alias("other")))
-    clashes = (values.groupBy("key", "item_id", "openings", "shift", "value").agg(F.count_distinct("other").alias("n"))
-               .where("n > 1").select("key", "item_id", "openings", "shift").distinct())
-    return (runs.join(clashes, ["key", "item_id", "openings", "shift"], "left_anti")
+              .select("key", "item_id", "names", "shift", "value", F.element_at("plain", F.col("place")).alias("other")))
+    clashes = (values.groupBy("key", "item_id", "names", "shift", "value").agg(F.count_distinct("other").alias("n"))
+               .where("n > 1").select("key", "item_id", "names", "shift").distinct())
+    return (runs.join(clashes, ["key", "item_id", "names", "shift"], "left_anti")
             .groupBy("key", "item_id").agg(F.max("windows").alias("windows"))
             .withColumnRenamed("key", key))
 

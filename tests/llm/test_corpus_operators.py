@@ -272,6 +272,24 @@ def test_templates_find_changed_names_that_begin_sentences(spark):
     assert decontaminate.contamination(docs, items).count() == 1
 
 
+def test_templates_find_questions_in_any_case_and_with_longer_names(spark):
+    rng = random.Random(5)
+    names = ["Tom", "Anna", "Omar", "Lucy", "Ivan", "Mary Jane", "Tom Smith"]
+
+    def question(n: int, a: str, b: str) -> str:
+        words = _words(random.Random(n), 14).split()
+        return " ".join([a, "has", str(n), *words[:6], "for", b, "and", *words[6:], "so", a, "keeps", str(n), "of them"])
+
+    made = [(i, question(i, *rng.sample(names[:5], 2))) for i in range(30)]
+    items = spark.createDataFrame([*made, (99, "Only four words here")], "item_id int, text string")
+    forms = {0: str, 1: str.lower, 2: str.upper}
+    docs = [(i + 100 * k, f"He said that {form(text)} and left.") for k, form in forms.items() for i, text in made]
+    docs += [(i + 300, "So: " + question(i, *rng.sample(names, 2))) for i, _ in made]
+    docs += [(999, "only FOUR words here!"), (998, "there are only four words here in this text"), (997, _words(rng, 300))]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contamination(spark.createDataFrame(docs, DOCS), items).collect()}
+    assert found == {(i + 100 * k, i) for k in range(4) for i in range(30)} | {(999, 99)}
+
+
 def test_archives_of_both_versions(spark):
     def archive(version, records):
         about = f"{version} 0 Test\nfields\n".encode()
