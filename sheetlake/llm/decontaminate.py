@@ -11,6 +11,8 @@ each run of capitalised words, which finds questions about someone else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,26 +59,38 @@ def plain_words(text: Column, names: bool = False) -> Column:
     return F.filter(F.split(spaced, r"[^\p{L}\d_]+"), lambda w: w.rlike(r"[^_]"))
 
 
-def _windows(text: Column, sizes: list[int]) -> Column:
-    """Hashes of all windows of a text's templates: ``names``, ``size``, ``at`` (from 0) and ``hash``.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value found once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined_windows(hashes: Column, by: int) -> Column:
+    """Hashes of windows that are ``by`` words longer, each from two given ones that far apart."""
+    n = F.greatest(F.size(hashes) - by, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, by + 1, n), lambda a, b: F.xxhash64(a, b))
+
+
+def _windows(texts: DataFrame, text: str, sizes: list[int]) -> DataFrame:
+    """Hashes of all windows of each text's templates in place of the text: ``names``, ``size``, ``at`` and ``hash``.
 
-    A text under five words is one window of its plain words. Windows under eight words are hashed
-    without placeholders for names, as little else would be left of them. The words are bound by an
-    outer function, or they would be found anew for each window.
+    ``at`` counts from 0. Windows under eight words are hashed without placeholders for names, as
+    little else would be left of them. A text under five words is one window of its plain words.
     """
-    def window(names: Column, size: Column, at: Column, words: Column) -> Column:
-        return F.struct(names.alias("names"), size.alias("size"), at.alias("at"), F.xxhash64(words).alias("hash"))
+    def row(names: bool, size: Column, hashes: Column) -> Column:
+        return F.struct(F.lit(names).alias("names"), size.alias("size"), hashes.alias("hashes"))
 
-    def hashed(words: Column, names: Column, size: int) -> Column:
-        fits = F.size(words) >= size if size == WINDOW_WORDS else (F.size(words) >= size) & ~names
-        return F.when(fits, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: window(
-            names, F.lit(size), i - 1, F.slice(words, i, size)))).otherwise(F.array())
+    def windows(words: Column, names: bool, sizes: list[int]) -> Column:
+        pairs = _bound(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _joined_windows(h, 1))
+        return _bound(_bound(pairs, lambda h: _joined_windows(h, 2)),
+                      lambda h: F.array(*[row(names, F.lit(n), _joined_windows(h, n - 4)) for n in sizes]))
 
-    templates = F.array(template_words(text), template_words(text, True))
-    whole = F.array(F.array(window(F.lit(False), F.size(plain_words(text)), F.lit(0), plain_words(text))))
-    return F.flatten(F.flatten(F.transform(templates, lambda words, k: F.when(
-        F.size(words) >= MIN_ITEM_WORDS, F.array(*[hashed(words, k == 1, size) for size in sizes]))
-        .when((k == 0) & (F.size(words) > 0), whole).otherwise(F.array()))))
+    whole = F.array(row(False, F.size(plain_words(F.col(text))), F.array(F.xxhash64(plain_words(F.col(text))))))
+    plain = _bound(template_words(F.col(text)), lambda words: F.when(
+        F.size(words) < MIN_ITEM_WORDS, whole).otherwise(windows(words, False, sizes)))
+    named = windows(template_words(F.col(text), True), True, [WINDOW_WORDS])
+    others = [c for c in texts.columns if c != text]
+    return (texts.select(*others, F.inline(F.concat(plain, named)))
+            .select(*others, "names", "size", F.posexplode("hashes").alias("at", "hash")))
 
 
 def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
@@ -91,13 +105,13 @@ def contamination(texts: DataFrame, items: DataFrame, text: str = "text", key: s
                         .where(F.size("words") > 0))
     short = asked.select(F.size("words")).where(F.size("words").between(MIN_ITEM_WORDS, WINDOW_WORDS - 1)).distinct().collect()
     sizes = [WINDOW_WORDS, *sorted(r[0] for r in short)]  # at most three more
-    windows = (asked.select("item_id", F.size("words").alias("n"), F.inline(_windows(F.col("item_text"), sizes)))
+    windows = (_windows(asked.select("item_id", F.size("words").alias("n"), "item_text"), "item_text", sizes)
                .where(F.col("size") == F.least("n", F.lit(WINDOW_WORDS)))
                .groupBy("item_id", "names", "hash").agg(F.min("at").alias("item_at"), F.first("size").alias("item_size")))
     needed = windows.groupBy("item_id", "names").agg(F.least(F.count(F.lit(1)), F.lit(MIN_WINDOWS)).alias("needed"))
     windows = windows.join(needed, ["item_id", "names"])
 
-    found = join_small(texts.select(F.col(key).alias("key"), F.inline(_windows(F.col(text), sizes))),
+    found = join_small(_windows(texts.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", sizes),
                        windows, ["names", "hash"])
     runs = materialize(found.groupBy("key", "item_id", "names", (F.col("at") - F.col("item_at")).alias("shift"))
                        .agg(F.collect_set("item_at").alias("places"), F.max("needed").alias("needed"),
