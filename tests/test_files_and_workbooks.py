@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 
 import pyarrow.parquet as pq
@@ -219,6 +220,27 @@ def _xlsx(sheets: list[tuple[str, str]], shared: list[str]) -> bytes:
     return buf.getvalue()
 
 
+def test_a_stray_cell_in_a_far_corner_takes_no_memory():
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 3001))
+    sheet = f'<worksheet {_NS}><sheetData>{rows}<row r="5000"><c r="XFD5000"><v>1</v></c></row></sheetData></worksheet>'
+    data = _xlsx([("Far", sheet)], [])
+    tracemalloc.start()
+    [(_, _, cells)] = decode_workbook(data)
+    n = 0
+    for n, row in enumerate(cells, start=1):
+        assert len(row) == 16384 and row[0] == (str(n) if n <= 3000 else None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 5000 and row[-1] == "1"
+    assert peak < 5_000_000  # all rows at once would take over 600 MB
+
+
+def test_rows_stored_out_of_order_are_put_in_order():
+    rows = '<row r="4"><c r="B4"><v>4</v></c></row><row r="2"><c r="A2"><v>2</v></c></row>'
+    [(_, _, cells)] = decode_workbook(_xlsx([("S", f"<worksheet {_NS}><sheetData>{rows}</sheetData></worksheet>")], []))
+    assert list(cells) == [[None, None], ["2", None], [None, None], [None, "4"]]
+
+
 def test_decoder_reads_every_cell_kind():
     body = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
             '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2" t="inlineStr"><is><t>inline</t></is>'
@@ -227,7 +249,7 @@ def test_decoder_reads_every_cell_kind():
             '<c r="C4"><f>SUM(A4)</f><v>3.5</v></c></row>'
             '<row r="5"><c r="B5" t="str"><f>A1</f><v>cached</v></c><c r="D5" s="1"/></row>')
     data = _xlsx([("Team A", body), ("Empty", "")], ["Title", "<r><t>ri</t></r><r><t>ch</t></r>"])
-    sheets = list(decode_workbook(data))
+    sheets = [(position, name, list(rows)) for position, name, rows in decode_workbook(data)]
     assert [(p, n) for p, n, _ in sheets] == [(0, "Team A"), (1, "Empty")]
     assert sheets[0][2] == [
         ["Title", None, None],
@@ -369,7 +391,7 @@ def test_decoder_reads_strict_namespaces_and_implicit_positions():
                    '<row><c t="inlineStr"><is><t>a</t></is></c><c t="e"><v>#N/A</v></c></row>'
                    '<row><c><v>1.5</v></c><c t="d"><v>2024-01-31T00:00:00</v></c><c t="b">'
                    '<v>0</v></c></row></sheetData></worksheet>')
-    sheets = list(decode_workbook(buf.getvalue()))
+    sheets = [(position, name, list(rows)) for position, name, rows in decode_workbook(buf.getvalue())]
     assert sheets == [(0, "Only", [["a", "#N/A", None],
                                    ["1.5", "2024-01-31T00:00:00", "False"]])]
 
