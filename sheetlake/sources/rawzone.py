@@ -8,7 +8,7 @@ Paths are made relative to the folder and decoded, so spaces stay spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,12 +17,13 @@ def _case_free_glob(suffix: str) -> str:
     return "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
 
 
-def _relative(path_col, folder: str, prefix: str):
+def relative_path(path_col: str, folder: str, prefix: str) -> Column:
+    """``prefix`` and the path below ``folder``, of a column with full paths."""
     base = folder.rstrip("/") + "/"
     local = F.regexp_replace(F.col(path_col), r"^file:(//)?", "")
     base_local = base[len("file:"):].lstrip("/") if base.startswith("file:") else base.lstrip("/")
     rel = F.regexp_replace(F.regexp_replace(local, "^/+", ""),
-                           "^" + base_local.replace(".", r"\.").replace("+", r"\+"), "")
+                           rf"^\Q{base_local}\E", "")
     return F.concat(F.lit(prefix), rel)
 
 
@@ -35,7 +36,7 @@ def list_uploads(spark: SparkSession, folder: str, suffix: str = ".xlsx",
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", _case_free_glob(suffix)).load(folder))
-    return files.select(_relative("path", folder, prefix).alias("path"),
+    return files.select(relative_path("path", folder, prefix).alias("path"),
                         F.col("modificationTime").alias("modification_time"), "length")
 
 
@@ -48,6 +49,6 @@ def read_uploads(spark: SparkSession, folder: str, suffix: str = ".xlsx", prefix
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", _case_free_glob(suffix)).load(folder))
     content = F.col("content").cast("string") if as_text else F.col("content")
-    return files.select(_relative("path", folder, prefix).alias("path"),
+    return files.select(relative_path("path", folder, prefix).alias("path"),
                         F.col("modificationTime").alias("modification_time"), "length",
                         content.alias("content"))
