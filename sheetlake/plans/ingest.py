@@ -18,7 +18,7 @@ from sheetlake.functions.text import csv_record
 from sheetlake.operators.sheets import header_names
 from sheetlake.sources.catalogtables import register_table, unique_table_names, use_database
 from sheetlake.sources.files import file_status, write_text_targets
-from sheetlake.sources.refresh import refresh_day
+from sheetlake.sources.refresh import refresh_day, stored_rows
 from sheetlake.sources.runs import catch_up, scheduled
 from sheetlake.session import run_dir
 from sheetlake.tables import ROSTER_COLUMNS, SCHEMAS, read_table
@@ -443,15 +443,33 @@ FROM c WHERE NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.path = c.path
 """
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded files that are new or changed since the ledger."""
-    candidates = (read_table(spark, root, "workbook_files").select(*ingest.FILE_COLUMNS)
-                  .unionByName(read_table(spark, root, "csv_files").select(*ingest.FILE_COLUMNS)))
-    return ingest.incremental_files(candidates, read_table(spark, root, "file_ledger"))
+# The day the refresh jobs fill: the first day after the stored snapshots.
+REFRESH_DATE = "2026-07-04"
 
 
-# The day the daily refresh fills: the first day after the stored snapshots.
-REFRESH_DATE = "2026-07-04"
+def incremental_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Take every uploaded file that is new or changed since the ledger into the lake; these files.
+
+    Workbooks go to the day's roster partition and manifest, CSV files to Parquet; files of other kinds
+    have nothing to store. A file enters the
+    ledger only after that, so a run that stopped is repeated for the files it had not entered.
+    Files that can't be read stay out of it and are listed again. A run over the same ``lake``
+    folder goes on from its ledger; without one, each run has its own.
+    """
+    lake = lake or run_dir(spark, "incremental_ingest")
+    books, csvs = read_table(spark, root, "workbook_files"), read_table(spark, root, "csv_files")
+    given = read_table(spark, root, "file_ledger").select(*ingest.FILE_COLUMNS)
+    taken = stored_rows(spark, f"{lake}/file_ledger", SCHEMAS["file_ledger"]).select(*ingest.FILE_COLUMNS)
+    found = materialize(ingest.incremental_files(
+        books.select(*ingest.FILE_COLUMNS).unionByName(csvs.select(*ingest.FILE_COLUMNS)), given.unionByName(taken)))
+
+    new_csvs = join_small(csvs, found.select(*ingest.FILE_COLUMNS), ingest.FILE_COLUMNS, "left_semi", stored=True)
+    converted = materialize(csvfiles.write_parquet_files(new_csvs, lake)).where("dest IS NOT NULL")
+    others = found.where(~F.lower("path").rlike(r"\.(csv|xlsx)$")).select("path")
+    ingest.append_ledger(found.join(converted.select("path").unionByName(others), "path", "left_semi"), f"{lake}/file_ledger")
+    refresh_day(books, given, spark.createDataFrame([], SCHEMAS["team_roster"]), REFRESH_DATE, lake,
+                store.safe_table_name("roster_" + lake.rstrip("/").rsplit("/", 1)[-1]))
+    return found
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,23 @@ def test_incremental_ingest_is_empty_after_ledger_append(spark, sf01):
     assert ingest_ops.incremental_files(candidates, ledger).count() == 0
 
 
+def test_incremental_ingest_takes_each_file_once(spark, sf01, tmp_path):
+    lake, tables = str(tmp_path / "lake"), str(tmp_path / "tables")
+    for name in ("workbook_files", "csv_files"):
+        read_table(spark, sf01, name).write.parquet(f"{tables}/{name}.parquet")
+    read_table(spark, sf01, "file_ledger").limit(0).write.parquet(f"{tables}/file_ledger.parquet")
+    first = {r.path for r in ingest.incremental_ingest(spark, tables, lake).collect()}
+    entered = [r.path for r in spark.read.parquet(f"{lake}/file_ledger").collect()]
+    again = {r.path for r in ingest.incremental_ingest(spark, tables, lake).collect()}
+    assert len(entered) == len(set(entered)) and {path.rsplit(".")[-1].lower() for path in entered} >= {"csv", "xlsx"}
+    assert again == first - set(entered)
+    assert sorted(r.path for r in spark.read.parquet(f"{lake}/file_ledger").collect()) == sorted(entered)
+    # What is left can't be read.
+    failed = {r.path for r in ingest.ingest_report(spark, tables).where("status = 'FAILED'").collect()}
+    unreadable = {r.path for r in spark.read.schema("path string").option("recursiveFileLookup", "true").json(f"{lake}/unreadable").collect()}
+    assert again <= failed | unreadable
+
+
 def test_daily_snapshot_ingest_rerun_stores_the_same_rows(spark, sf01):
     first = _rows(ingest.daily_snapshot_ingest(spark, sf01))
     second = _rows(ingest.daily_snapshot_ingest(spark, sf01))
