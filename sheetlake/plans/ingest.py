@@ -450,11 +450,11 @@ REFRESH_DATE = "2026-07-04"
 def incremental_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Take every uploaded file that is new or changed since the ledger into the lake; these files.
 
-    Workbooks go to the day's roster partition and manifest, CSV files to Parquet; files of other kinds
-    have nothing to store. A file enters the
-    ledger only after that, so a run that stopped is repeated for the files it had not entered.
-    Files that can't be read stay out of it and are listed again. A run over the same ``lake``
-    folder goes on from its ledger; without one, each run has its own.
+    Workbooks go to the day's roster partition and manifest, CSV files to Parquet; files of other
+    kinds have nothing to store. A file enters the ledger only after that, so a run that stopped is
+    repeated for the files it had not entered. Files that can't be read stay out of it and are
+    listed again. A run over the same ``lake`` folder goes on from its ledger; without one, each
+    run has its own.
     """
     lake = lake or run_dir(spark, "incremental_ingest")
     books, csvs = read_table(spark, root, "workbook_files"), read_table(spark, root, "csv_files")
