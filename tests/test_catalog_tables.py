@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sheetlake.operators import csvfiles
 from sheetlake.plans import ingest, lake
 from sheetlake.sources.catalogtables import unique_table_names
+from sheetlake.tables import SCHEMAS
 
 
 def test_table_names_are_unique_and_plain(spark):
@@ -76,3 +79,22 @@ def test_lake_tables_give_all_rows_of_readable_files(spark, sf001, tmp_path):
     table = next(t for t in columns if columns[t])
     name = table.lower()
     assert set(spark.table(f"lake_test.`{name}`").columns) == columns[table] | {"year", "month", "day"}
+
+
+def test_lake_tables_are_counted_by_one_scan_however_many_they_are(spark, tmp_path):
+    def registered(names):
+        root, time = f"{tmp_path}/{len(names)}", dt.datetime(2026, 6, 1)
+        files = []
+        for rows, name in enumerate(names, start=1):
+            content = io.BytesIO()
+            pq.write_table(pa.table({"a": list(range(rows))}), content)
+            files.append((f"curated-parquet/{name}/year=2026/month=06/day=01/part-0.parquet", time, 1, content.getvalue()))
+        spark.createDataFrame(files, SCHEMAS["curated_files"]).write.parquet(f"{root}/curated_files.parquet")
+        known = [(names[0], "2026", "06", "02", "", time)]
+        spark.createDataFrame(known, SCHEMAS["registered_partitions"]).write.parquet(f"{root}/registered_partitions.parquet")
+        result = lake.register_lake_tables(spark, root)
+        got = {(r.table_name, r.day): (r.rows, r.absent_columns) for r in result.collect()}
+        assert got == {(names[0], "02"): (0, ["a"])} | {(name, "01"): (rows, []) for rows, name in enumerate(names, start=1)}
+        return len(result._jdf.queryExecution().analyzed().toString().splitlines())
+
+    assert registered(["plain", "_a+ [b] {c}"]) == registered(["plain", "_a+ [b] {c}", "x*", "y", "z"])
