@@ -259,14 +259,17 @@ def skills_lost_with_leavers(roster: DataFrame) -> DataFrame:
     # A sheet's delivered days in order: a few rows for each sheet.
     days = dated.select(*SHEET_KEY, "date").distinct().withColumn(
         "next", F.lead("date").over(Window.partitionBy(*SHEET_KEY).orderBy("date")))
-    days = materialize(days)
     present = dated.where(F.col("s_no").isNotNull())
-    held = materialize(present.select(*MEMBER_KEY, "date", F.explode(skill_tokens(F.col("skill_set"))).alias("token")).distinct())
     key = [*SHEET_KEY, "token"]
-    known = materialize(held.select(*key, "date").distinct())
+    known = present.select(*SHEET_KEY, "date", F.explode(skill_tokens(F.col("skill_set"))).alias("token")).distinct()
     following = known.withColumn("again", F.lead("date").over(Window.partitionBy(*key).orderBy("date")))
     lost = following.join(days, [*SHEET_KEY, "date"]).where("next IS NOT NULL AND (again IS NULL OR again > next)")
-    holders = held.join(lost, [*key, "date"]).select(*key, F.col("next").alias("lost_on"), "again", "s_no")
-    there = present.select(*MEMBER_KEY, F.col("date").alias("lost_on")).distinct()
+    # Members meet what their sheet lost after that day, so who held all the other skills is never written down.
+    lost = lost.groupBy(*SHEET_KEY, "date", F.col("next").alias("lost_on")).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "again"))).alias("lost"))
+    held = F.array_intersect(skill_tokens(F.col("skill_set")), F.map_keys("lost"))
+    holders = (present.join(lost, [*SHEET_KEY, "date"]).select(*MEMBER_KEY, "lost_on", "lost", F.explode(held).alias("token"))
+               .select(*MEMBER_KEY, "lost_on", "token", F.col("lost")[F.col("token")].alias("again")).distinct())
+    there = present.select(*MEMBER_KEY, F.col("date").alias("lost_on"))
     return (holders.join(there, [*MEMBER_KEY, "lost_on"], "left_anti").groupBy(*key, "lost_on")
             .agg(F.count(F.lit(1)).alias("leavers"), F.first("again").alias("regained_on")))
