@@ -38,3 +38,9 @@ def test_manifest_counts_add_up(spark, sf001):
 def test_manifest_view_is_registered(spark, sf001):
     q.manifest_view(spark, sf001)
     assert spark.table("schema_change_detection").count() > 0
+
+
+def test_rows_are_dealt_out_before_repeats_are_removed(spark, sf001):
+    # The plan's last lines run first: a task must not collect all distinct rows of the file it reads.
+    plan = q.deduplicate_rows(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan and plan.rindex("HashAggregate") < plan.rindex("Exchange")
