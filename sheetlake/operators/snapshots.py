@@ -163,8 +163,10 @@ def scan_snapshots(roster: DataFrame, year: str, month: str, day: str | None = N
 
 def latest_day_per_sheet(roster: DataFrame) -> DataFrame:
     """``(source, sheet, year, month, day)`` of each sheet's latest delivered day."""
-    latest = roster.groupBy("source", "sheet").agg(
-        F.max(F.struct("year", "month", "day")).alias("_d"))
+    # A maximum of several texts needs sorted rows; of each sheet's days there are only a few.
+    # Spark would drop the distinct step if the maximum followed it at once.
+    days = roster.select("source", "sheet", "year", "month", "day").distinct().repartition("source", "sheet")
+    latest = days.groupBy("source", "sheet").agg(F.max(F.struct("year", "month", "day")).alias("_d"))
     return latest.select("source", "sheet", "_d.year", "_d.month", "_d.day")
 
 

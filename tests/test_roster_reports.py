@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sheetlake.operators.snapshots import latest_day_per_sheet
 from sheetlake.plans import roster as r
 from tests.oracle import assert_same_rows
 
@@ -46,3 +47,12 @@ def test_matches_reference_sql(spark, scale, query, sql):
     from tests.conftest import data_dir
     root = data_dir(scale)
     assert_same_rows(query(spark, root), root, sql)
+
+
+def test_latest_days_are_found_without_sorting_the_rows(spark):
+    rows = [("a", "s", "2026", "06", "09"), ("a", "s", "2026", "06", "10"), ("a", "s", "2025", "12", "31"), ("b", "s", "2026", "01", "01")]
+    latest = latest_day_per_sheet(spark.createDataFrame(rows, "source string, sheet string, year string, month string, day string"))
+    assert sorted(map(tuple, latest.collect())) == [rows[1], rows[3]]
+    # The plan's last lines run first; a sorted aggregate there would hold all rows of a file.
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") > plan.rfind("SortAggregate")
