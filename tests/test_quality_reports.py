@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sheetlake.operators import quality
 from sheetlake.plans import quality as q
+from sheetlake.tables import ROSTER_COLUMNS
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -44,3 +46,14 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark, sf001):
     # The plan's last lines run first: a task must not collect all distinct rows of the file it reads.
     plan = q.deduplicate_rows(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" in plan and plan.rindex("HashAggregate") < plan.rindex("Exchange")
+
+
+def test_serials_are_compared_in_more_parts_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10, raising=False)
+    day = ("file", "sheet", "2026", "06", "22")
+    rows = [(str(i), f"name {i}", "sql", None, None, *day) for i in range(40)]
+    rows += [("7", "name 7", "sql", None, None, *day), ("7", None, "sql", None, None, *day),
+             ("8", "other", "sql", None, None, *day), (None, "name", "sql", None, None, *day)]
+    found = quality.key_conflicts(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ROSTER_COLUMNS)))
+    assert found.rdd.getNumPartitions() == 5
+    assert sorted(tuple(r)[2:3] + tuple(r)[6:] for r in found.collect()) == [("7", 3, 2, 1), ("8", 2, 2, 2)]
