@@ -31,6 +31,8 @@ FRAGMENTS = 8
 SLOT_BITS = 20
 _SHIFT = np.uint64(64 - SLOT_BITS)
 _SLICES = 64
+# Numbers of 64 bits that tell most of the n-grams that one text has and another lacks.
+_SIGNATURE = range(4)
 # Of the texts that earlier comparisons left in different groups, one in so many is compared
 # with all others, and then every one.
 ONE_IN = (64, 1)
@@ -173,18 +175,37 @@ def _led(keys: DataFrame, percent: int) -> DataFrame:
             .where(_enough("shared", "na", "nb", percent)))
 
 
+def _signature() -> list[Column]:
+    """For the n-grams ``key`` of a text: their number as ``weight``, and a set bit for each."""
+    return [F.count(F.lit(1)).alias("weight"), *(
+        F.expr(f"bit_or(if(key >> 6 & {len(_SIGNATURE) - 1} = {i}, shiftleft(1L, int(key & 63)), 0L))").alias(f"bits{i}")
+        for i in _SIGNATURE)]
+
+
+def _most_shared() -> str:
+    """At most so many n-grams are in both texts: one whose bit the other text lacks is not."""
+    one = " + ".join(f"bit_count(bits{i} & ~others{i})" for i in _SIGNATURE)
+    other = " + ".join(f"bit_count(others{i} & ~bits{i})" for i in _SIGNATURE)
+    return f"least(weight - ({one}), most - ({other}))"
+
+
 def _between_groups(keys: DataFrame, groups: DataFrame, one_in: int, percent: int) -> DataFrame:
-    """Pairs of texts in different groups that may be alike, one of which is among those chosen."""
+    """Pairs of texts in different groups that may be alike, one of which is among those chosen.
+
+    Many texts may share an n-gram with a large group and still be unlike all of it. So each row
+    carries a signature of its text, by which most of those pairs are dropped as they come up.
+    """
     grouped = keys.join(groups, F.col("x") == F.col("node"), "left").select(
         "key", "x", "n", F.coalesce("component", "x").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
     left = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
-    left = left.join(left.groupBy("x").agg(F.count(F.lit(1)).alias("weight")), "x")
+    left = left.join(left.groupBy("x").agg(*_signature()), "x")
     chosen = left.where(F.pmod(F.xxhash64("x"), F.lit(one_in)) == 0).select(
-        "key", F.col("x").alias("y"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("weight").alias("most"))
+        "key", F.col("x").alias("y"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("weight").alias("most"),
+        *(F.col(f"bits{i}").alias(f"others{i}") for i in _SIGNATURE))
     # Where both are chosen, the pair comes up once.
     once = F.expr(f"group <> other AND (x < y OR pmod(xxhash64(x), {one_in}) <> 0)")
-    return (left.join(chosen, "key").where(once & _enough("least(weight, most)", "n", "m", percent))
+    return (left.join(chosen, "key").where(once & _enough(_most_shared(), "n", "m", percent))
             .groupBy(F.col("x").alias("a"), F.col("y").alias("b"), F.col("n").alias("na"), F.col("m").alias("nb"))
             .agg(F.count(F.lit(1)).alias("shared")).where(_enough("shared", "na", "nb", percent)))
 
@@ -226,13 +247,11 @@ def jaccard_groups(texts: DataFrame, text: str = "text", key: str = "doc_id", si
     keys = materialize(keys.join(often, "key", "left_semi"))
 
     texts = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    links = _alike(_led(keys, percent), sets, texts, order, size, percent)
-    groups = connected_components(links)
+    groups = connected_components(_alike(_led(keys, percent), sets, texts, order, size, percent))
     for one_in in ONE_IN:
         found = _alike(_between_groups(keys, groups, one_in, percent), sets, texts, order, size, percent)
         if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = connected_components(links)
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(found))
 
     classes = materialize(equal.join(groups, F.col("x") == F.col("node"), "left")
                           .select("digest", "least", F.coalesce("component", "x").alias("component")))

@@ -22,20 +22,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionAll(least.select("a", F.col("m").alias("b")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on a single one that itself hangs on none; edges have ``a > b``."""
+    hangs = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+    holds = edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))
+    return (hangs.unionAll(holds).groupBy("node").agg((F.sum("hangs") + F.max("holds")).alias("n"))
+            .where("n > 1").isEmpty())
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component`` (its least node) for every node that has an edge to another.
 
-    Large-star and small-star steps alternate until no edge changes; then every node hangs on
-    the least one of its component. Nodes may be of any ordered type. Each round is stored
+    Large-star and small-star steps alternate until every node hangs on the least one of its
+    component; edges that already do so need no step. Nodes may be of any ordered type. Each round is stored
     with a reliable checkpoint. Neither step gathers a node's neighbours in one place.
     """
     edges = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                         .where("a > b").distinct())
-    state = None
-    while True:
-        found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if found == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = found
+    while not _settled(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from sheetlake.llm import jaccard
 from sheetlake.llm.conversations import prefix_trie
 from sheetlake.llm.jaccard import jaccard_groups
 from sheetlake.llm.negatives import PackedVectors, hard_negatives
@@ -72,6 +73,17 @@ def test_ngram_groups_of_rows_without_or_with_one_key(spark):
     assert jaccard_groups(docs.limit(0)).collect() == []
 
 
+def test_signatures_tell_texts_that_share_few_ngrams(spark):
+    rng = random.Random(5)
+    common = [rng.getrandbits(63) - (1 << 62) for _ in range(20)]
+    sets = [{*common[:n], *(rng.getrandbits(63) - (1 << 62) for _ in range(20 - n))} for n in (20, 18, 10, 2)]
+    keys = spark.createDataFrame([(x, key) for x, found in enumerate(sets) for key in found], "x long, key long")
+    signed = keys.groupBy("x").agg(*jaccard._signature())
+    others = signed.toDF("y", "most", *(f"others{i}" for i in jaccard._SIGNATURE))
+    for x, y, most in signed.crossJoin(others).selectExpr("x", "y", jaccard._most_shared()).collect():
+        assert len(sets[x] & sets[y]) <= most <= len(sets[x] & sets[y]) + 4
+
+
 @pytest.mark.parametrize("largest", [3, 500, 1 << 20, 1 << 40])
 def test_packed_scores_are_exact(largest):
     rng = random.Random(largest)
