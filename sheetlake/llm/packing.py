@@ -115,8 +115,10 @@ def token_counts(tokenizer_path: str, spark: SparkSession) -> Callable[[Column],
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer.value)
         for batch in batches:
-            yield pa.array([n + 1 for block in text_blocks(batch, 4 << 20)
+            yield pa.array([n + 1 for block in text_blocks(batch)
                             for n in encoder.count(block).tolist()], pa.int32())
+            # Arrow keeps what it has freed, also while the worker waits for its next task.
+            pa.default_memory_pool().release_unused()
 
     # Not deterministic for Spark, so that a filter on the counts does not tokenize once more.
     return F.arrow_udf(count, "int").asNondeterministic()

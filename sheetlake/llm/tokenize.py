@@ -7,6 +7,7 @@ words not met before go through the tokenizer.
 
 from __future__ import annotations
 
+import os
 from unicodedata import is_normalized
 
 import numpy as np
@@ -14,8 +15,11 @@ import pyarrow as pa
 
 from sheetlake.llm.textbuf import Block, text_blocks
 
-# Words remembered per task, at most; beyond that, the memory starts afresh.
-REMEMBERED = 500_000
+# Words remembered per task; beyond that, the memory starts afresh. Most words past the common
+# ones do not come again, and each Python worker of an executor holds as many.
+REMEMBERED = 100_000
+# New words that go through the tokenizer at once.
+ENCODED_AT_ONCE = 5_000
 
 # Byte-level vocabularies write these bytes as the characters from 256 on, others as themselves.
 _SHIFTED = [*range(33), *range(127, 161), 173]
@@ -48,6 +52,8 @@ class WordEncoder:
     """Encodes blocks of texts with a tokenizer given as its JSON text."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        # A task has one core, and each further thread of the tokenizer would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
@@ -76,18 +82,24 @@ class WordEncoder:
         rest = iter(self._in_full([w for w, p in zip(words, plain) if not p]))
         return [self._by_model(w) if p else next(rest) for w, p in zip(words, plain)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Keep the ids of words that are not in memory yet."""
+        ids, lengths = [self._ids], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), ENCODED_AT_ONCE):
+            found = self._encode([w.decode("utf-8", "replace") for w in words[first:first + ENCODED_AT_ONCE]])
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for each in found for i in each), np.uint32, int(lengths[-1].sum())))
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._ids = np.concatenate(ids)
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(lengths))])
+
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         """The number of each word in memory, learning the new ones."""
         if len(self._known) > REMEMBERED:
             self._forget()
         new = [w for w in dict.fromkeys(words) if w not in self._known]
         if new:
-            found = self._encode([w.decode("utf-8", "replace") for w in new])
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            self._ids = np.concatenate([self._ids, flat])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
+            self._learn(new)
         return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
     def _pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray]:

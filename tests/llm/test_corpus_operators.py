@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sheetlake.llm import (decontaminate, fingerprints, huffman, language, lmscore, neardup, packing,
                            tokenstore, toxicity, urlfilter, webarchive)
 from sheetlake.llm.alignment import band_distance
+from sheetlake.llm.textbuf import text_blocks
+from sheetlake.llm.tokenize import WordEncoder
 from tests.conftest import data_dir
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -145,6 +149,25 @@ def test_token_store_equals_plain_tokenization(spark, odd_docs):
         start += len(ids)
 
 
+@needs_tokenizer
+def test_counting_tokens_takes_bounded_memory():
+    from tokenizers import Tokenizer
+    rng = random.Random(12)
+    texts = [" ".join("%08x" % rng.getrandbits(32) for _ in range(2000)).translate(str.maketrans("0123456789", "ghijklmnop"))
+             for _ in range(150)] + ["", "One\nword, another. ", None]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    tracemalloc.start()
+    try:
+        counts = [n for block in text_blocks(pa.array(texts)) for n in encoder.count(block).tolist()]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert counts == [len(e.ids) for e in whole]
+    assert most < 60 << 20  # 300,000 distinct words
+
+
 def test_packing_holds_every_token_once(spark):
     rng = random.Random(5)
     sizes = {i: rng.choice([1, 5, 40, 64, 65, 200]) for i in range(500)}
